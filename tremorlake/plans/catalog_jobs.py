@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.operators import locate as loc
 from tremorlake.operators import picks as pk
+from tremorlake.operators import reports as rp
+from tremorlake.session import fresh_dir
 from tremorlake.sources.stations import duplicate_station_codes as _duplicate_codes
 from tremorlake.sources.stations import typed_stations
 from tremorlake.sources.tables import read_table
@@ -105,3 +107,72 @@ def locate_grid_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 def locate_custom(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Method 2 through a per-event pandas grid search handed to locate_custom."""
     return loc.locate_custom(located_picks(spark, tables_dir), loc.grid_search_pandas)
+
+
+# ---------------------------------------------------------------------------
+# Station usage reports
+
+
+def station_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct events per station over the located picks."""
+    return rp.station_event_counts(located_picks(spark, tables_dir))
+
+
+def approx_station_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based distinct events per station."""
+    return rp.approx_station_event_counts(located_picks(spark, tables_dir))
+
+
+def usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.station_usage(stations(spark, tables_dir), rp.station_event_counts(located_picks(spark, tables_dir)))
+
+
+def station_usage(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the station usage table and return it as written."""
+    out = out or fresh_dir(spark, "station_usage")
+    usage(spark, tables_dir).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def least_used_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five least used stations."""
+    return rp.least_used_stations(usage(spark, tables_dir))
+
+
+def most_used_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most used stations."""
+    return rp.most_used_stations(usage(spark, tables_dir))
+
+
+def station_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map centre and padded box of the used stations."""
+    return rp.station_extent(usage(spark, tables_dir))
+
+
+def map_layers(spark: SparkSession, tables_dir: str, period: int = 250) -> DataFrame:
+    """Map layers of one dashboard period: used stations and sampled locations."""
+    return rp.map_layers(usage(spark, tables_dir), read_table(spark, tables_dir, "location_rows"), period=period)
+
+
+# ---------------------------------------------------------------------------
+# Stored location tables
+
+
+def locations_for_batch(spark: SparkSession, tables_dir: str, batch: int = 19820201, method: int = 0, inclusive_end: bool = False) -> DataFrame:
+    """One method's stored locations of one batch."""
+    return rp.locations_for_batch(read_table(spark, tables_dir, "location_rows"), batch, method, inclusive_end)
+
+
+def locations_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored locations with their dashboard period and label."""
+    return rp.locations_by_period(spark, read_table(spark, tables_dir, "location_rows"))
+
+
+def sample_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact-size 3% sample of each method's locations per batch."""
+    return rp.sample_locations(read_table(spark, tables_dir, "location_rows"))
+
+
+def relocation_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far methods 1 and 2 moved each event from method 0."""
+    return rp.relocation_shift(read_table(spark, tables_dir, "location_rows"))
