@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake.operators import augment as ag
 from tremorlake.operators import locate as loc
 from tremorlake.operators import picks as pk
 from tremorlake.operators import reports as rp
@@ -176,3 +177,27 @@ def sample_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def relocation_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far methods 1 and 2 moved each event from method 0."""
     return rp.relocation_shift(read_table(spark, tables_dir, "location_rows"))
+
+
+# ---------------------------------------------------------------------------
+# Catalog augmentation
+
+
+def drop_one_pick(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop one repeatably random pick per catalog event (batch 19800101, seed 42)."""
+    return ag.drop_one_pick(catalog(spark, tables_dir))
+
+
+def jitter_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian arrival noise on every Phase pick (batch 19800101, seed 42)."""
+    return ag.jitter_arrivals(catalog(spark, tables_dir))
+
+
+def rekey_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog ids rekeyed into batch 19800101."""
+    return ag.rekey_events(catalog(spark, tables_dir))
+
+
+def replicate_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """120 perturbed copies of the catalog, one per batch day of 1980."""
+    return ag.replicate_catalog(catalog(spark, tables_dir))
