@@ -20,14 +20,24 @@ def _flat(v):
 
 
 def _sort_key(row):
-    def k(v):
+    """Exact fields first, then floats rounded, so that near-equal floats on either
+    side of a rounding boundary do not reorder rows."""
+
+    def exact(v):
         if isinstance(v, float):
-            return ("f", "nan" if math.isnan(v) else round(v, 3))
+            return ("f",)
         if isinstance(v, tuple):
-            return ("t", tuple(k(x) for x in v))
+            return ("t", tuple(exact(x) for x in v))
         return ("v", repr(v))
 
-    return tuple(k(v) for v in row)
+    def approx(v):
+        if isinstance(v, float):
+            return ("nan" if math.isnan(v) else round(v, 3),)
+        if isinstance(v, tuple):
+            return tuple(approx(x) for x in v)
+        return ()
+
+    return (tuple(exact(v) for v in row), tuple(approx(v) for v in row))
 
 
 def _close(a, b):
