@@ -176,3 +176,9 @@ WITH c AS (
 SELECT * FROM c
 WHERE n_phases IS DISTINCT FROM pick_count OR n_stations IS DISTINCT FROM station_count
 """
+
+
+def join_codes(pairs: DataFrame, stations: DataFrame) -> DataFrame:
+    """Keep (event_id, station) pairs whose code the station list holds (exact text)."""
+    codes = bounded_broadcast(stations.select("station").distinct())
+    return pairs.join(codes, "station", "left_semi")
