@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import duckdb
 import pytest
@@ -16,6 +17,7 @@ def data_dir(name: str) -> str:
 def spark():
     s = build_session("local[4]", shuffle_partitions=8, app="tremorlake-tests")
     s.sparkContext.setLogLevel("ERROR")
+    s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tremorlake-test-ckpt-"))
     yield s
     s.stop()
 
@@ -35,3 +37,13 @@ def duck(tables_dir: str):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    return duck(odd)
+
+
+@pytest.fixture(scope="session")
+def duck_sf001(sf001):
+    return duck(sf001)
