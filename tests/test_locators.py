@@ -124,3 +124,16 @@ def test_result_ignores_partitioning(spark, odd):
     a = sorted(loc.locate_grid(located).collect())
     b = sorted(loc.locate_grid(located.repartition(3, "station")).collect())
     assert a == b
+
+
+def test_huge_misfits_still_pick_the_least(spark):
+    """Arrivals far off the origin time push every misfit past the long-packed range."""
+    import pandas as pd
+
+    rows = located_rows(1, [4.0e5, 4.1e5, 3.9e5, 4.05e5])
+    df = spark.createDataFrame(rows, SCHEMA)
+    for origin in ("sum", "mean"):
+        got = one(loc.locate_grid(df, origin=origin))
+        want = loc.grid_search_pandas(pd.DataFrame(rows, columns=LOCATED_PICK_COLUMNS), origin=origin).iloc[0]
+        assert math.isclose(got.latitude, want.latitude, abs_tol=1e-12)
+        assert math.isclose(got.longitude, want.longitude, abs_tol=1e-12)

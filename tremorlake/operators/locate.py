@@ -188,6 +188,15 @@ def misfit_key(misfit: Column) -> Column:
     return F.floor(misfit * F.lit(MISFIT_QUANTUM) + F.lit(MISFIT_OFFSET))
 
 
+NODE_RADIX = 1 << 20  # larger than any grid's node count
+LONG_KEY_LIMIT = float(1 << 42)  # quantised misfits below this pack into a long with the node
+
+
+def misfit_key_decimal(misfit: Column) -> Column:
+    """The quantised misfit as an exact whole decimal (no overflow for any physical misfit)."""
+    return F.floor((misfit * F.lit(MISFIT_QUANTUM) + F.lit(MISFIT_OFFSET)).cast("decimal(30,2)")).cast("decimal(38,0)")
+
+
 def locate_grid(located: DataFrame, origin: str = "mean", grid: Grid = Grid(), min_picks: int = 0) -> DataFrame:
     """Method 2: the grid node of least quantised misfit, ties to the lowest node.
 
@@ -197,13 +206,22 @@ def locate_grid(located: DataFrame, origin: str = "mean", grid: Grid = Grid(), m
     _check_origin(origin)
     sums = node_sums(located, grid)
     _, misfit = _shift_and_misfit(F.col("n"), F.col("s1"), F.col("s2"), origin)
+    # (quantised misfit, node) is packed into one number so that the winner is a
+    # plain min, which Spark computes with a hash aggregate. A long holds every
+    # misfit below LONG_KEY_LIMIT exactly; larger ones (no realistic fit) use an
+    # exact decimal, evaluated only for those rows. Any long key beats any decimal one.
+    scaled = misfit * F.lit(MISFIT_QUANTUM) + F.lit(MISFIT_OFFSET)
+    small = scaled < F.lit(LONG_KEY_LIMIT)
+    packed_long = F.when(small, F.floor(scaled) * F.lit(NODE_RADIX) + F.col("node"))
+    packed_dec = F.when(~small, misfit_key_decimal(misfit) * F.lit(NODE_RADIX) + F.col("node"))
     best = sums.groupBy("event_id", "lat0", "lon0").agg(
-        F.min(F.struct(misfit_key(misfit).alias("k"), F.col("node").alias("node"))).alias("best"),
-        F.max("n").alias("n"),
+        F.min(packed_long).alias("best_long"), F.min(packed_dec).alias("best_dec"), F.max("n").alias("n")
     )
     if min_picks > 0:
         best = best.where(F.col("n") >= min_picks)
-    node = F.col("best.node")
+    node = F.coalesce(
+        F.pmod(F.col("best_long"), F.lit(NODE_RADIX)), F.pmod(F.col("best_dec"), F.lit(NODE_RADIX))
+    ).cast("int")
     lat0, lon0 = F.col("lat0"), F.col("lon0")
     return best.select(
         "event_id",
