@@ -19,7 +19,7 @@ STATIONS_KM = [(9, 4), (3, 16), (-15, 4), (3, -20)]
 
 def located_rows(event_id, arrivals, phase="P"):
     return [
-        (event_id, 0.0, 0.0, y / KM, x / KM, f"S{i}", "L", phase, 0.0, t)
+        (event_id, 0.0, 0.0, y / KM, x / KM, f"S{i}", "L", phase, 0.0, float(t))
         for i, ((x, y), t) in enumerate(zip(STATIONS_KM, arrivals))
     ]
 

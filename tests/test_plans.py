@@ -14,6 +14,7 @@ def test_station_join_is_broadcast(spark, odd):
 
 
 def test_batch_range_reaches_the_scan(spark, odd):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     p = plan(cj.locations_for_batch(spark, odd))
     assert "PushedFilters" in p and "GreaterThanOrEqual(event_id" in p and "LessThan(event_id" in p
 
