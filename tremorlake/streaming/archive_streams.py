@@ -143,3 +143,12 @@ def usage_now(spark: SparkSession, out: str, stations: DataFrame) -> DataFrame:
 def current_usage(spark: SparkSession, out: str) -> DataFrame:
     """The usage table as last rewritten."""
     return spark.read.parquet(f"{out.rstrip('/')}/usage")
+
+
+def _usage_over_archive_sql() -> str:
+    """DuckDB statement for the final usage table over archive_docs and station_csv."""
+    body = rp.STATION_USAGE_SQL.strip()
+    return f"WITH quake_catalog AS ({ar.DEDUPED_EVENTS_SQL}), " + body[len("WITH "):]
+
+
+ARCHIVE_STATION_USAGE_SQL = _usage_over_archive_sql()
