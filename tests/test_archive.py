@@ -104,3 +104,12 @@ def test_relocate_new_months_resumes_without_loss_or_repeats(spark, odd, tmp_pat
     assert_rows_equal(spark_rows(full), spark_rows(want))
     assert_rows_equal(spark_rows(resumed), spark_rows(want))
     assert again.count() == want.count()
+
+
+def test_month_files_can_be_split_across_writers(spark, odd, tmp_path):
+    root = str(tmp_path / "archive")
+    lines = aj.archive_lines(spark, odd).select(ar.month_of_path(F.col("path")).alias("month"), F.col("doc").alias("line"))
+    months = files.write_month_files(lines, root, files_per_month=4)
+    back = spark.read.text(f"{root}/*/*.json").collect()
+    assert sorted(r.value for r in back) == sorted(r.line for r in lines.collect())
+    assert months == sorted({r.month for r in lines.select("month").distinct().collect()})

@@ -59,3 +59,15 @@ def test_relocation_shift_conflicts_and_nan(spark):
     assert set(got) == {(1, 1), (1, 2), (2, 2)}
     assert abs(got[(1, 1)] - 1.111) < 1e-9
     assert got[(1, 2)] is None and got[(2, 2)] is None
+
+
+def test_approximate_counts_stay_within_bound(spark, odd):
+    from tremorlake.plans import catalog_jobs as cj
+
+    exact = {r.station: r.n_events for r in cj.station_event_counts(spark, odd).collect()}
+    approx = {r.station: r.n_events for r in cj.approx_station_event_counts(spark, odd).collect()}
+    assert exact.keys() == approx.keys()
+    for k, v in exact.items():
+        assert abs(approx[k] - v) <= max(1, 0.05 * v)
+    again = {r.station: r.n_events for r in cj.approx_station_event_counts(spark, odd).collect()}
+    assert again == approx

@@ -80,7 +80,7 @@ def project_local_km(usable: DataFrame) -> DataFrame:
 
 def unknown_station_picks(picks: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station code missing from the station list: picks lost and events touched."""
-    codes = bounded_broadcast(stations.select("station").distinct())
+    codes = bounded_broadcast(stations.select("station"))
     return (
         picks.join(codes, "station", "left_anti")
         .groupBy("station")
@@ -180,5 +180,5 @@ WHERE n_phases IS DISTINCT FROM pick_count OR n_stations IS DISTINCT FROM statio
 
 def join_codes(pairs: DataFrame, stations: DataFrame) -> DataFrame:
     """Keep (event_id, station) pairs whose code the station list holds (exact text)."""
-    codes = bounded_broadcast(stations.select("station").distinct())
+    codes = bounded_broadcast(stations.select("station"))
     return pairs.join(codes, "station", "left_semi")

@@ -62,11 +62,13 @@ def compact_archive(spark: SparkSession, tables_dir: str, out: str | None = None
     )
 
 
-def archive_to_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def archive_to_table(spark: SparkSession, tables_dir: str, out: str | None = None, files_per_month: int = 8) -> DataFrame:
     """Convert the JSON archive to a nested Parquet table partitioned by batch_month.
 
     Unreadable lines go to a quarantine table beside it. A rerun overwrites
-    both, so the table never holds rows twice.
+    both, so the table never holds rows twice. Rows are spread over
+    `files_per_month` writers per month by a hash of event_id, so a month that
+    holds a large share of the archive is not written by a single task.
     """
     base = out or fresh_dir(spark, "archive_table")
     table, quarantine = f"{base}/events", f"{base}/quarantine"
@@ -75,7 +77,7 @@ def archive_to_table(spark: SparkSession, tables_dir: str, out: str | None = Non
     events = rl.archive_events(lines).withColumn("batch_month", ar.month_of_path(F.col("path")))
     (
         events.drop("written_at")
-        .repartition("batch_month")
+        .repartition("batch_month", F.pmod(F.xxhash64("event_id"), F.lit(files_per_month)))
         .write.mode("overwrite")
         .partitionBy("batch_month")
         .parquet(table)
