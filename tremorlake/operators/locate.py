@@ -79,7 +79,8 @@ class Grid:
         return self.distance(node, x, y) / F.lit(self.velocity)
 
     def distance(self, node: Column, x: Column, y: Column) -> Column:
-        return F.sqrt(F.pow(self.gx(node) - x, 2) + F.pow(self.gy(node) - y, 2))
+        dx, dy = self.gx(node) - x, self.gy(node) - y
+        return F.sqrt(dx * dx + dy * dy)
 
 
 def grid_travel_times(projected: DataFrame, grid: Grid = Grid()) -> DataFrame:
@@ -142,8 +143,13 @@ def node_sums(located: DataFrame, grid: Grid = Grid()) -> DataFrame:
         (F.col("arrival_time") - F.col("ref_time")).alias("t"),
     )
     node = F.col("node")
+    # The shuffle carries one small row per pick, so adaptive execution would merge
+    # it into a few partitions and leave the 441-fold expansion to a few cores; an
+    # explicit partition count keeps it spread over the cluster.
+    spark = located.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     expanded = (
-        picks.repartition("event_id")
+        picks.repartition(parts, "event_id")
         .select(
             "event_id",
             "lat0",
@@ -250,8 +256,12 @@ def locate_custom(located: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame]
             {"event_id": "int64", "latitude": "float64", "longitude": "float64", "method": "int32"}
         )
 
-    ship_package(located.sparkSession)
-    return located.groupBy("event_id").applyInPandas(by_name, LOCATION)
+    spark = located.sparkSession
+    ship_package(spark)
+    # Python work dominates here, so the groups are spread over a fixed number of
+    # partitions rather than the few that adaptive execution would merge them into.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return located.repartition(parts, "event_id").groupBy("event_id").applyInPandas(by_name, LOCATION)
 
 
 def centroid_pandas(pdf: pd.DataFrame) -> pd.DataFrame:
