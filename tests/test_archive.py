@@ -113,3 +113,14 @@ def test_month_files_can_be_split_across_writers(spark, odd, tmp_path):
     back = spark.read.text(f"{root}/*/*.json").collect()
     assert sorted(r.value for r in back) == sorted(r.line for r in lines.collect())
     assert months == sorted({r.month for r in lines.select("month").distinct().collect()})
+
+
+def test_archive_table_prunes_months(spark, odd, tmp_path):
+    base = str(tmp_path / "t")
+    aj.archive_to_table(spark, odd, out=base)
+    df = ar.read_archive_table(spark, f"{base}/events", years=1, months=2)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    assert {r.batch_month for r in df.select("batch_month").distinct().collect()} <= {"19800101", "19800201"}
+    scan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [cast(batch_month" in scan or "PartitionFilters: [isnotnull(batch_month" in scan
+    assert df.count() == aj.archive_to_table(spark, odd, out=base).where(F.col("batch_month").isin("19800101", "19800201")).count()

@@ -112,7 +112,8 @@ def _shift_and_misfit(n: Column, s1: Column, s2: Column, origin: str):
     """Origin-time shift and sum of squared residuals after the shift.
 
     'mean' shifts by the mean residual S1/n, leaving S2 - S1^2/n. 'sum' shifts by
-    S1 itself, as the original research code did, leaving S2 + (n - 2) S1^2.
+    S1 itself, a variant kept for comparing published results, leaving
+    S2 + (n - 2) S1^2.
     """
     if origin == "mean":
         shift = s1 / n

@@ -196,3 +196,21 @@ FROM ({DEDUPED_EVENTS_SQL})
 COMPACTED_LINES_SQL = """
 SELECT regexp_extract(path, '(\\d{8})/[^/]*$', 1) AS month, doc FROM archive_docs
 """
+
+
+def archive_month_keys(years: int = 1, months: int = 1) -> list[str]:
+    """yyyymm01 keys of the first `months` months of each of the first `years` years from 1980."""
+    return [f"{y}{m:02d}01" for y in range(1980, 1980 + years) for m in range(1, months + 1)]
+
+
+def read_archive_table(spark: SparkSession, table: str, years: int | None = None, months: int | None = None) -> DataFrame:
+    """Read the nested events table written by archive_to_table.
+
+    With `years` and `months`, only the matching batch_month partitions are
+    listed and read (partition pruning); other months cost nothing.
+    """
+    df = spark.read.option("basePath", table).parquet(table)
+    df = df.withColumn("batch_month", F.col("batch_month").cast("string"))
+    if years is not None and months is not None:
+        df = df.where(F.col("batch_month").isin(archive_month_keys(years, months)))
+    return df
