@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,10 +44,16 @@ def relocate(lines: DataFrame, stations: DataFrame, method: int, table: str, qua
     loc.check_method(method)
     spark = lines.sparkSession
     _refuse_existing(spark, table)
-    if quarantine:
-        ar.quarantine_archive_docs(lines).write.mode("overwrite").parquet(quarantine)
-    out = locate_events(archive_events(lines), stations, method, origin).select(*LOCATION_COLUMNS)
-    out.write.mode("errorifexists").parquet(table)
+    # Parsed once and kept for both outputs; a lost executor's share is parsed again.
+    parsed = ar.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if quarantine:
+            ar.quarantine_parsed(parsed).write.mode("overwrite").parquet(quarantine)
+        events = ar.dedupe_archive_events(ar.scan_parsed(parsed, keep_doc=True))
+        out = locate_events(events, stations, method, origin).select(*LOCATION_COLUMNS)
+        out.write.mode("errorifexists").parquet(table)
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(table)
 
 

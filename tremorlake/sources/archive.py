@@ -90,19 +90,35 @@ def _typed_event(j: Column) -> list[Column]:
     return cols
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Archive lines with their parsed document and a readability flag.
+
+    Jobs that need both the events and the quarantined lines parse once with
+    this, persist the result and pass it to scan_parsed and quarantine_parsed.
+    """
+    return _parsed(lines).withColumn("_ok", _readable(F.col("_j")))
+
+
+def scan_parsed(parsed: DataFrame, keep_doc: bool = False) -> DataFrame:
+    extra = [F.col("doc")] if keep_doc else []
+    return parsed.where(F.col("_ok")).select("path", "written_at", *_typed_event(F.col("_j")), *extra)
+
+
+def quarantine_parsed(parsed: DataFrame) -> DataFrame:
+    return parsed.where(~F.col("_ok")).select("path", "written_at", "doc")
+
+
 def scan_events_json(lines: DataFrame, keep_doc: bool = False) -> DataFrame:
     """Readable archive lines as typed nested events, with path and written_at.
 
     `keep_doc` also returns the raw text as `doc`, for tie-breaking in dedupe.
     """
-    p = _parsed(lines).where(_readable(F.col("_j")))
-    extra = [F.col("doc")] if keep_doc else []
-    return p.select("path", "written_at", *_typed_event(F.col("_j")), *extra)
+    return scan_parsed(parse_lines(lines), keep_doc)
 
 
 def quarantine_archive_docs(lines: DataFrame) -> DataFrame:
     """Archive lines that are not readable event documents, unchanged."""
-    return _parsed(lines).where(~_readable(F.col("_j"))).select("path", "written_at", "doc")
+    return quarantine_parsed(parse_lines(lines))
 
 
 def dedupe_archive_events(scanned_with_doc: DataFrame) -> DataFrame:
