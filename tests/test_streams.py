@@ -53,3 +53,22 @@ def test_pickfile_stream_keeps_greatest_path(spark, tmp_path):
     assert [(e.event_id, e.source_file, len(e.picks)) for e in ev] == [(42, "b/x.pf", 1)]
     assert {(r.file, r.reason) for r in ps.current_rejects(spark, out).collect()} == {("bad.pf", "no_header")}
     assert ig.REASONS[0] == "no_header"
+
+
+def test_station_usage_stream_matches_batch_usage(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tremorlake.operators import picks as pk
+    from tremorlake.operators import reports as rp
+
+    months = [r.path for r in aj.archive_lines(spark, odd).select("path").distinct().orderBy("path").limit(4).collect()]
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    stations = aj._stations(spark, odd)
+    write_archive_files(spark, odd, landing, months[:2])
+    st.station_usage_stream(st.read_archive_stream(spark, landing, 1), stations, out, ck).awaitTermination()
+    write_archive_files(spark, odd, landing, months[2:])
+    st.station_usage_stream(st.read_archive_stream(spark, landing, 1), stations, out, ck).awaitTermination()
+    events = rl.archive_events(aj.archive_lines(spark, odd).where(F.col("path").isin(months)))
+    located = pk.join_picks_stations(pk.explode_picks(events), stations)
+    want = rp.station_usage(stations, rp.station_event_counts(located))
+    assert_rows_equal(spark_rows(st.current_usage(spark, out)), spark_rows(want))
