@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremorlake.functions import calendar as cal
-from tremorlake.schemas import EVENT_HEADER, WIRE_EVENT_FIELDS, WIRE_EVENT_TEXT, WIRE_PICK_FIELDS
+from tremorlake.schemas import ARCHIVE_LINE, EVENT_HEADER, WIRE_EVENT_FIELDS, WIRE_EVENT_TEXT, WIRE_PICK_FIELDS
 
 _CORRUPT = "_corrupt"
 _WIRE_WITH_CORRUPT = T.StructType(WIRE_EVENT_TEXT.fields + [T.StructField(_CORRUPT, T.StringType())])
-_WIRE_TO_OURS = dict(WIRE_EVENT_FIELDS)
 
 _DOUBLE = {"ref_time", "latitude", "longitude", "depth", "magnitude"}
 _INT = {"n_stations", "n_phases"}
@@ -40,7 +39,7 @@ def read_archive(spark: SparkSession, root: str, months: list[str] | None = None
 
         paths = [p for p in paths if exists(spark, p)]
         if not paths:
-            return spark.createDataFrame([], "path string, written_at timestamp, doc string")
+            return spark.createDataFrame([], ARCHIVE_LINE)
     return spark.read.text(paths).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+)$", 1).alias("path"),
         F.col("_metadata.file_modification_time").alias("written_at"),
