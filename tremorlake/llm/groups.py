@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from tremorlake.session import cut_lineage
 
-GROUPS_AT_ONCE = 20_000
 
-
-def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply `function` to whole groups of rows that agree in the long columns `keys`.
+def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table, np.ndarray], pa.RecordBatch], schema: str, order: tuple[str, ...] = ()) -> DataFrame:
+    """Apply `function` to whole groups of rows that agree in the long columns `keys`, sorted by `order`.
 
     It gets a table of several complete groups and the row where each begins (with one more
     entry for the end), so that small groups cost no call each.
@@ -46,7 +44,7 @@ def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table, np.
             table = pa.Table.from_batches([b for b in held if b.num_rows]).combine_chunks()
             yield function(table, np.concatenate([[0], changes(table), [rows]]))
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
 def local_roots(linked: np.ndarray) -> np.ndarray:

@@ -60,11 +60,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at.astype(np.int64) - int(at[0])
 
 
+def lower_bytes(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """The words of each text; `lower` maps A-Z to a-z first. Null texts have no words."""
     data, at = text_bytes(texts)
     if lower:
-        data = _LOWER[data]
+        data = lower_bytes(data)
     inside = _IN_WORD[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
