@@ -71,18 +71,22 @@ def ngram_features(texts: pa.Array) -> list[np.ndarray]:
     return [np.unique(np.concatenate([g[a : max(a, b - n + 1)] for n, g in grams])) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
 
 
-def fit(features: list[np.ndarray], toxic: np.ndarray, steps: int = 60, ridge: float = 10.0) -> Model:
-    """Fit the weights; both classes weigh the same. With one class missing, all scores are that of the other."""
+def fit(texts: pa.Table, toxic: np.ndarray, steps: int = 60, ridge: float = 10.0) -> Model:
+    """Fit the weights; both classes weigh the same. With one class missing, all scores are that of the other.
+
+    The texts are gone through twice, so that only n-grams that tell the classes apart are kept in memory.
+    """
     n_toxic, n_clean, size = toxic.sum(), (~toxic).sum(), 1 << BITS
     if not n_toxic or not n_clean:
         return Model(np.zeros(size, np.float32), 5.0 if n_toxic else -5.0)
+    features = lambda: (f for chunk in text_chunks(texts.to_batches()) for f in ngram_features(chunk["text"]))
     counts = np.zeros((2, size))
-    for found, kind in zip(features, toxic.astype(int)):
+    for found, kind in zip(features(), toxic.astype(int)):
         counts[kind, found] += 1
     ratio = np.log((counts[1] + 1) / (n_toxic + 2)) - np.log((counts[0] + 1) / (n_clean + 2))
     # N-grams of hardly any texts tell nothing.
     ratio[(counts.sum(axis=0) < min(5, n_toxic)) | (ratio < LEAST_RATIO)] = 0
-    used = [f[ratio[f] != 0] for f in features]
+    used = [f[ratio[f] != 0] for f in features()]
     row = np.repeat(np.arange(len(used)), [len(f) for f in used])
     kept, column = np.unique(np.concatenate(used), return_inverse=True)
     value = ratio[kept][column]
@@ -110,8 +114,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     pick = lambda value, n: usable.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     sample = pick(1, TOXIC_SAMPLE).unionByName(pick(0, CLEAN_SAMPLE))
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").toArrow().sort_by("doc_id")
-    features = [f for chunk in text_chunks(rows.to_batches()) for f in ngram_features(chunk["text"])]
-    return fit(features, rows["toxic"].to_numpy() == 1)
+    return fit(rows, rows["toxic"].to_numpy() == 1)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
