@@ -91,7 +91,8 @@ def similar_texts(docs: DataFrame, percent: int = 80) -> DataFrame:
     prints = cut_lineage(with_fingerprints(docs.select("doc_id", "text"), {"text": "fingerprint"}))
     width = 2 * BAND_ROWS
     band = lambda k: F.xxhash64(k, F.substring("fingerprint", k * width + 1, F.lit(width)))
-    banded = prints.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND_ROWS - 1)), band)).alias("band"))
+    with_words = prints.where(F.col("fingerprint") != "00" * PERMUTATIONS)
+    banded = with_words.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND_ROWS - 1)), band)).alias("band"))
     heads = banded.groupBy("band").agg(F.min("doc_id").alias("root"), F.count("*").alias("n")).where("n > 1")
     likely = components(banded.join(heads, "band").select(F.col("doc_id").alias("id"), "root"))
     members = likely.unionByName(likely.select(F.col("root").alias("id"), "root").distinct())

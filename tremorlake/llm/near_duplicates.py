@@ -134,6 +134,8 @@ def compare_sets(percent: int):
         def linked(a: int, b: int) -> np.ndarray:
             found, first = distinct_shingles(table["text"].slice(a, b - a))
             sizes = np.diff(first)
+            if not len(found):
+                return np.zeros((b - a, b - a), bool)
             owner = np.repeat(np.arange(b - a), sizes)
             order = np.argsort(found, kind="stable")
             found, owner = found[order], owner[order]
@@ -147,7 +149,7 @@ def compare_sets(percent: int):
                 has = np.zeros((b - a, 4096), np.float32)
                 has[owner[i:j], name[i:j] - low] = 1
                 shared += has @ has.T
-            return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+            return (shared > 0) & (100 * shared >= percent * (sizes[:, None] + sizes - shared))
 
         return _parts(table, at, linked)
 
