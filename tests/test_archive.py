@@ -1,6 +1,7 @@
 """Archive round trips, quarantine law, and relocation job guarantees."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,14 +43,29 @@ def test_events_json_round_trip(spark, odd, tmp_path):
     assert_rows_equal(spark_rows(back), spark_rows(catalog))
     first = json.loads(spark.read.text(out).first().value)
     assert list(first)[:3] == ["Event_id", "Type", "RefTime"] and isinstance(first["RefTime"], str)
-    assert "E" not in first["RefTime"]
 
 
-def test_plain_decimal_text(spark):
-    vals = [766620110.3, 1157050923.7653809, 0.5, 100.0, -12.25]
-    df = spark.createDataFrame([(v,) for v in vals], "x double")
-    texts = [r.t for r in df.select(ej.plain_decimal(F.col("x")).alias("t")).collect()]
-    assert texts == ["766620110.3", "1157050923.7653809", "0.5", "100", "-12.25"]
+def test_every_double_survives_a_write_and_read(spark, odd, tmp_path):
+    values = [766620110.3, 1157050923.7653809, 1e-20, 0.0012345678901234567, -12.25, 1e22, 5e-324]
+    event = spark.read.parquet(f"{odd}/quake_catalog.parquet").limit(1)
+    events = event.crossJoin(spark.createDataFrame([(k, v) for k, v in enumerate(values)], "k long, v double"))
+    events = events.withColumns({"event_id": F.col("k"), "ref_time": F.col("v"), "depth": F.col("v")}).select(*EVENT_COLUMNS)
+    ej.sink_events_json(events, str(tmp_path / "out"), arrival_as_text=True)
+    back = {r.event_id: (r.ref_time, r.depth) for r in ej.read_events_json(spark, str(tmp_path / "out")).collect()}
+    assert back == {k: (v, v) for k, v in enumerate(values)}
+
+
+def test_each_line_is_an_event_or_set_aside(spark):
+    good = ['{"Event_id": 1}', ' {"Event_id": "2", "Observations": 5} ', '{"Event_id": 3, "Depth": "1d", "Magnitude": "2.5"}']
+    bad = [
+        '{"Event_id": 2}{"Event_id": 3}', '{"Event_id": 4} x', "{'Event_id': 5}", '{"Event_id": 6, "Depth": NaN}',
+        '{"Event_id": 7}, "x": {"a": 1}', '{"Event_id": 8', '{"Event_id": 1.5}', "[1]", "", '{"Depth": 1}',
+    ]
+    lines = spark.createDataFrame([("archive/19800101/19800101.json", None, d) for d in good + bad], "path string, written_at timestamp, doc string")
+    events = {r.event_id: r for r in ar.scan_events_json(lines).collect()}
+    assert sorted(events) == [1, 2, 3] and events[3].depth is None and events[3].magnitude == 2.5
+    assert sorted(r.doc for r in ar.quarantine_archive_docs(lines).collect()) == sorted(bad)
+    assert ar.dedupe_archive_events(lines).count() == 3
 
 
 def test_month_files_copy_lines_and_replace_on_rerun(spark, odd, tmp_path):
@@ -106,13 +122,30 @@ def test_relocate_new_months_resumes_without_loss_or_repeats(spark, odd, tmp_pat
     assert again.count() == want.count()
 
 
-def test_month_files_can_be_split_across_writers(spark, odd, tmp_path):
+def test_months_in_several_files_are_read_and_never_doubled(spark, tmp_path):
+    month = tmp_path / "archive" / "19800101"
+    month.mkdir(parents=True)
+    (month / "a.json").write_bytes(b'{"Event_id": 1}\n{"Event_id": 2,\r "Type": "b"}\n')
+    (month / "b.json").write_bytes(b'{"Event_id": 3}\n')
     root = str(tmp_path / "archive")
-    lines = aj.archive_lines(spark, odd).select(ar.month_of_path(F.col("path")).alias("month"), F.col("doc").alias("line"))
-    months = files.write_month_files(lines, root, files_per_month=4)
-    back = spark.read.text(f"{root}/*/*.json").collect()
-    assert sorted(r.value for r in back) == sorted(r.line for r in lines.collect())
-    assert months == sorted({r.month for r in lines.select("month").distinct().collect()})
+    assert ar.read_archive(spark, root, ["19800101", "19800201"]).count() == ar.read_archive(spark, root).count() == 3
+    assert ar.scan_archive_months(ar.read_archive(spark, root)).count() == 3
+    lines = spark.createDataFrame([("19800101", "x")], "month string, line string")
+    with pytest.raises(FileExistsError):
+        files.write_month_files(lines, root)
+    assert sorted(p.name for p in month.iterdir()) == ["a.json", "b.json"]
+
+
+def test_relocation_from_raw_folders(spark, odd, tmp_path):
+    lines = aj.archive_lines(spark, odd).withColumn("written_at", F.lit("2020-01-01").cast("timestamp"))
+    aj.compact_archive(spark, odd, out=str(tmp_path / "archive"))
+    for file in (tmp_path / "archive").rglob("*.json"):
+        os.utime(file, (0, 0))
+    stations = spark.read.parquet(f"{odd}/station_csv.parquet")
+    stations.coalesce(1).write.csv(str(tmp_path / "stations"), ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    got = aj.relocate_archive_folder(spark, str(tmp_path / "archive"), str(tmp_path / "stations"), 1, str(tmp_path / "out"))
+    want = rl.relocate(lines, aj._stations(spark, odd), 1, str(tmp_path / "table"))
+    assert_rows_equal(spark_rows(got), spark_rows(want))
 
 
 def test_archive_table_prunes_months(spark, odd, tmp_path):

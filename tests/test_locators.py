@@ -6,6 +6,7 @@ import pytest
 
 from tremorlake.operators import locate as loc
 from tremorlake.operators import picks as pk
+from tremorlake.plans import catalog_jobs as cj
 from tremorlake.schemas import LOCATED_PICK_COLUMNS
 
 KM = 111.1
@@ -137,3 +138,19 @@ def test_huge_misfits_still_pick_the_least(spark):
         want = loc.grid_search_pandas(pd.DataFrame(rows, columns=LOCATED_PICK_COLUMNS), origin=origin).iloc[0]
         assert math.isclose(got.latitude, want.latitude, abs_tol=1e-12)
         assert math.isclose(got.longitude, want.longitude, abs_tol=1e-12)
+
+
+def test_chosen_nodes_and_residuals_of_a_hand_made_event(spark):
+    km = 1 / 111.0
+    columns = "event_id long, station string, phase string, arrival_time double, ref_time double, latitude double, longitude double, station_latitude double, station_longitude double"
+    one = spark.createDataFrame([(1, "A", "P", 3.0, 0.0, 46.0, -120.0, 46.0 + km, -120.0), (2, "A", "S", 3.0, 0.0, 46.0, -120.0, 46.0, -120.0)], columns)
+    row = loc.station_residuals(one).collect()
+    assert [(r.station, r.n_picks, round(r.mean_residual, 9), r.spread) for r in row] == [("A", 1, 0.0, 0.0)]
+    compared = {r.event_id: (r.node_mean, r.node_sum) for r in loc.grid_origin_shift_compare(one).collect()}
+    assert compared[2] == (0, 0) and compared[1][0] == 0
+    assert [r.event_id for r in loc.locate_grid(one, min_picks=1).collect()] == [1]
+
+
+def test_residuals_sum_to_zero(spark, odd):
+    rows = cj.station_residuals(spark, odd).collect()
+    assert abs(sum(r.n_picks * r.mean_residual for r in rows)) < 1e-4 and all(r.spread >= 0 for r in rows)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions import geo
-from tremorlake.operators.picks import usable_pick
+from tremorlake.operators.picks import filter_p_picks, project_local_km, usable_pick
 from tremorlake.schemas import LOCATION, LOCATION_COLUMNS
 from tremorlake.session import ship_package
 
@@ -191,45 +191,44 @@ def grid_misfit(located: DataFrame, origin: str = "mean", grid: Grid = Grid()) -
     )
 
 
-def misfit_key(misfit: Column) -> Column:
-    return F.floor(misfit * F.lit(MISFIT_QUANTUM) + F.lit(MISFIT_OFFSET))
-
-
 NODE_RADIX = 1 << 20  # larger than any grid's node count
 LONG_KEY_LIMIT = float(1 << 42)  # quantised misfits below this pack into a long with the node
 
 
-def misfit_key_decimal(misfit: Column) -> Column:
-    """The quantised misfit as an exact whole decimal (no overflow for any physical misfit)."""
-    return F.floor((misfit * F.lit(MISFIT_QUANTUM) + F.lit(MISFIT_OFFSET)).cast("decimal(30,2)")).cast("decimal(38,0)")
+def misfit_key(misfit: Column) -> Column:
+    """The misfit in whole quanta, as a double, so that no size of misfit overflows."""
+    scaled = misfit * F.lit(MISFIT_QUANTUM) + F.lit(MISFIT_OFFSET)
+    return scaled - F.pmod(scaled, F.lit(1.0))
 
 
-def locate_grid(located: DataFrame, origin: str = "mean", grid: Grid = Grid(), min_picks: int = 0) -> DataFrame:
-    """Method 2: the grid node of least quantised misfit, ties to the lowest node.
+def best_nodes(located: DataFrame, origin: str = "mean", grid: Grid = Grid()) -> DataFrame:
+    """Per event the node of least quantised misfit, ties to the lowest node, and its usable picks n.
 
-    Events with no usable pick take node 0. `min_picks` > 0 drops events with fewer
-    usable picks instead.
+    (misfit key, node) is packed into one number, so that the winner is a plain min, which Spark
+    computes with a hash aggregate. Keys too large for a long are packed in a decimal; any long
+    one is less than those.
     """
     _check_origin(origin)
     sums = node_sums(located, grid)
-    _, misfit = _shift_and_misfit(F.col("n"), F.col("s1"), F.col("s2"), origin)
-    # (quantised misfit, node) is packed into one number so that the winner is a
-    # plain min, which Spark computes with a hash aggregate. A long holds every
-    # misfit below LONG_KEY_LIMIT exactly; larger ones (no realistic fit) use an
-    # exact decimal, evaluated only for those rows. Any long key beats any decimal one.
-    scaled = misfit * F.lit(MISFIT_QUANTUM) + F.lit(MISFIT_OFFSET)
-    small = scaled < F.lit(LONG_KEY_LIMIT)
-    packed_long = F.when(small, F.floor(scaled) * F.lit(NODE_RADIX) + F.col("node"))
-    packed_dec = F.when(~small, misfit_key_decimal(misfit) * F.lit(NODE_RADIX) + F.col("node"))
+    key = misfit_key(_shift_and_misfit(F.col("n"), F.col("s1"), F.col("s2"), origin)[1])
+    small = key < F.lit(LONG_KEY_LIMIT)
+    packed_long = F.when(small, key.cast("long") * F.lit(NODE_RADIX) + F.col("node"))
+    packed_dec = F.when(~small, key.cast("decimal(30,0)").cast("decimal(38,0)") * F.lit(NODE_RADIX) + F.col("node"))
     best = sums.groupBy("event_id", "lat0", "lon0").agg(
         F.min(packed_long).alias("best_long"), F.min(packed_dec).alias("best_dec"), F.max("n").alias("n")
     )
-    if min_picks > 0:
-        best = best.where(F.col("n") >= min_picks)
-    node = F.coalesce(
-        F.pmod(F.col("best_long"), F.lit(NODE_RADIX)), F.pmod(F.col("best_dec"), F.lit(NODE_RADIX))
-    ).cast("int")
-    lat0, lon0 = F.col("lat0"), F.col("lon0")
+    node = F.coalesce(F.pmod("best_long", F.lit(NODE_RADIX)), F.pmod("best_dec", F.lit(NODE_RADIX))).cast("int")
+    return best.select("event_id", "lat0", "lon0", node.alias("node"), "n")
+
+
+def locate_grid(located: DataFrame, origin: str = "mean", grid: Grid = Grid(), min_picks: int = 0) -> DataFrame:
+    """Method 2: the grid node of least quantised misfit, ties to the lowest node.
+
+    Events with no usable pick take node 0. `min_picks` > 0 drops events with fewer
+    usable picks instead.
+    """
+    best = best_nodes(located, origin, grid).where(F.col("n") >= min_picks)
+    node, lat0, lon0 = F.col("node"), F.col("lat0"), F.col("lon0")
     return best.select(
         "event_id",
         geo.lat_from_north(grid.gy(node).cast("double"), lat0).alias("latitude"),
@@ -238,6 +237,30 @@ def locate_grid(located: DataFrame, origin: str = "mean", grid: Grid = Grid(), m
     )
 
 
+def station_residuals(located: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """Mean and spread of each station's P residuals at the nodes that locate_grid chooses.
+
+    A residual is how much later than predicted a pick arrived, after the event's mean origin
+    shift. A station whose mean is far from 0 is probably miscalibrated. Repeated picks count.
+    """
+    picks = project_local_km(filter_p_picks(located))
+    node = F.col("node")
+    late = F.col("t_obs") - grid.travel_time(node, F.col("x_km"), F.col("y_km"))
+    late = picks.join(best_nodes(located, grid=grid).select("event_id", "node"), "event_id").select("event_id", "station", late.alias("r"))
+    shift = late.groupBy("event_id").agg(F.avg("r").alias("shift"))
+    residual = late.join(shift, "event_id").select("station", (F.col("r") - F.col("shift")).alias("residual"))
+    return residual.groupBy("station").agg(
+        F.count("*").alias("n_picks"), F.avg("residual").alias("mean_residual"), F.stddev_pop("residual").alias("spread")
+    )
+
+
+def grid_origin_shift_compare(located: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """Per event the nodes chosen with the mean and with the summed origin shift, and how far apart they are."""
+    nodes = [best_nodes(located, o, grid).select("event_id", F.col("node").alias(f"node_{o}")) for o in ORIGINS]
+    apart = [grid.gx(F.col("node_mean")) - grid.gx(F.col("node_sum")), grid.gy(F.col("node_mean")) - grid.gy(F.col("node_sum"))]
+    return nodes[0].join(nodes[1], "event_id").withColumn("distance_km", F.sqrt(sum((d * d for d in apart[1:]), apart[0] * apart[0]).cast("double")))
+
+
 # ---------------------------------------------------------------------------
 # Per-event user functions
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions import geo
 from tremorlake.schemas import LOCATED_PICK_COLUMNS
-from tremorlake.session import bounded_broadcast
 
 EXPLODED_COLUMNS = [
     "event_id",
@@ -43,10 +42,9 @@ def join_picks_stations(picks: DataFrame, stations: DataFrame) -> DataFrame:
     """Inner equi-join of exploded picks with typed stations on the exact station code.
 
     Picks at unlisted codes drop out and a code listed k times yields k rows. The
-    station list is a bounded dimension, so it is broadcast after a size check and
-    the pick side is never shuffled.
+    station list is small, so Spark broadcasts it and the pick side is not shuffled.
     """
-    side = bounded_broadcast(stations.select("station", "station_latitude", "station_longitude"))
+    side = stations.select("station", "station_latitude", "station_longitude")
     return picks.join(side, "station", "inner").select(*LOCATED_PICK_COLUMNS)
 
 
@@ -80,7 +78,7 @@ def project_local_km(usable: DataFrame) -> DataFrame:
 
 def unknown_station_picks(picks: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station code missing from the station list: picks lost and events touched."""
-    codes = bounded_broadcast(stations.select("station"))
+    codes = stations.select("station")
     return (
         picks.join(codes, "station", "left_anti")
         .groupBy("station")
@@ -93,7 +91,7 @@ def header_count_mismatch(events: DataFrame) -> DataFrame:
 
     Counted per row from the nested array, so no shuffle is needed.
     """
-    pick_count = F.coalesce(F.size("picks"), F.lit(0))
+    pick_count = F.when(F.col("picks").isNull(), 0).otherwise(F.size("picks"))
     stations = F.array_compact(F.transform("picks", lambda p: p["station"]))
     station_count = F.coalesce(F.size(F.array_distinct(stations)), F.lit(0))
     return (
@@ -180,5 +178,5 @@ WHERE n_phases IS DISTINCT FROM pick_count OR n_stations IS DISTINCT FROM statio
 
 def join_codes(pairs: DataFrame, stations: DataFrame) -> DataFrame:
     """Keep (event_id, station) pairs whose code the station list holds (exact text)."""
-    codes = bounded_broadcast(stations.select("station"))
+    codes = stations.select("station")
     return pairs.join(codes, "station", "left_semi")

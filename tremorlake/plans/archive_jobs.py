@@ -17,7 +17,7 @@ from tremorlake.session import fresh_dir
 from tremorlake.sources import archive as ar
 from tremorlake.sources import events_json as ej
 from tremorlake.sources import files
-from tremorlake.sources.stations import typed_stations
+from tremorlake.sources.stations import read_stations_csv, typed_stations
 from tremorlake.sources.tables import read_table
 
 
@@ -43,7 +43,7 @@ def quarantine_archive_docs(spark: SparkSession, tables_dir: str, out: str | Non
 
 def dedupe_archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One archive document per event id."""
-    return ar.dedupe_archive_events(ar.scan_events_json(archive_lines(spark, tables_dir), keep_doc=True))
+    return ar.dedupe_archive_events(archive_lines(spark, tables_dir))
 
 
 def scan_archive_months(spark: SparkSession, tables_dir: str, years: int = 1, months: int = 1) -> DataFrame:
@@ -56,7 +56,7 @@ def compact_archive(spark: SparkSession, tables_dir: str, out: str | None = None
     root = out or fresh_dir(spark, "compacted") + "/archive"
     lines = archive_lines(spark, tables_dir).select(ar.month_of_path(F.col("path")).alias("month"), F.col("doc").alias("line"))
     files.write_month_files(lines, root)
-    return spark.read.text(f"{root}/*/*.json").select(
+    return spark.read.text(f"{root}/*/*.json", lineSep="\n").select(
         F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{8})/[^/]+$", 1).alias("month"),
         F.col("value").alias("doc"),
     )
@@ -125,6 +125,12 @@ def relocate(spark: SparkSession, tables_dir: str, method: int = 2, out: str | N
     )
 
 
+def relocate_archive_folder(spark: SparkSession, archive: str, stations_csv: str, method: int, out: str) -> DataFrame:
+    """Relocate from raw files: a folder of monthly JSON Lines files and a headerless station CSV."""
+    stations = typed_stations(read_stations_csv(spark, stations_csv))
+    return rl.relocate(ar.read_archive(spark, archive), stations, method, f"{out}/locations", f"{out}/quarantine")
+
+
 def relocate_all_methods(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Relocate the archive with all three methods, one table each."""
     base = out or fresh_dir(spark, "relocate_all")

@@ -105,6 +105,21 @@ def locate_grid_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loc.locate_grid(located_picks(spark, tables_dir), origin="sum")
 
 
+def locate_grid_min_picks(spark: SparkSession, tables_dir: str, min_picks: int = 3) -> DataFrame:
+    """Method 2 without events that have fewer than `min_picks` usable picks."""
+    return loc.locate_grid(located_picks(spark, tables_dir), min_picks=min_picks)
+
+
+def station_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and spread of each station's P residuals, to find miscalibrated stations."""
+    return loc.station_residuals(located_picks(spark, tables_dir))
+
+
+def grid_origin_shift_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How method 2's node changes with the summed instead of the mean origin shift."""
+    return loc.grid_origin_shift_compare(located_picks(spark, tables_dir))
+
+
 def locate_custom(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Method 2 through a per-event pandas grid search handed to locate_custom."""
     return loc.locate_custom(located_picks(spark, tables_dir), loc.grid_search_pandas)

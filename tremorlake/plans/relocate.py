@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from tremorlake.sources import files
 
 def archive_events(lines: DataFrame) -> DataFrame:
     """One typed event per id from archive lines, by the dedupe rule."""
-    return ar.dedupe_archive_events(ar.scan_events_json(lines, keep_doc=True))
+    return ar.dedupe_archive_events(lines)
 
 
 def locate_events(events: DataFrame, stations: DataFrame, method: int, origin: str = "mean") -> DataFrame:
@@ -44,16 +43,10 @@ def relocate(lines: DataFrame, stations: DataFrame, method: int, table: str, qua
     loc.check_method(method)
     spark = lines.sparkSession
     _refuse_existing(spark, table)
-    # Parsed once and kept for both outputs; a lost executor's share is parsed again.
-    parsed = ar.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if quarantine:
-            ar.quarantine_parsed(parsed).write.mode("overwrite").parquet(quarantine)
-        events = ar.dedupe_archive_events(ar.scan_parsed(parsed, keep_doc=True))
-        out = locate_events(events, stations, method, origin).select(*LOCATION_COLUMNS)
-        out.write.mode("errorifexists").parquet(table)
-    finally:
-        parsed.unpersist()
+    if quarantine:
+        ar.quarantine_archive_docs(lines).write.mode("overwrite").parquet(quarantine)
+    out = locate_events(archive_events(lines), stations, method, origin).select(*LOCATION_COLUMNS)
+    out.write.mode("errorifexists").parquet(table)
     return spark.read.parquet(table)
 
 
@@ -95,7 +88,8 @@ def relocate_new_months(lines: DataFrame, stations: DataFrame, method: int, tabl
     table = table.rstrip("/")
     done = [d[len("batch_month="):] for d in files.list_dirs(spark, table) if d.startswith("batch_month=")]
     events = archive_events(lines).withColumn("batch_month", ar.month_of_path(F.col("path")))
-    todo = events.where(~F.col("batch_month").isin(done)) if done else events
+    # Kept once, as both the locators and the months of their results read it.
+    todo = cut_lineage(events.where(~F.col("batch_month").isin(done)) if done else events)
     months = todo.select("event_id", "batch_month")
     located = locate_events(todo.drop("batch_month"), stations, method, origin)
     out = located.join(months, "event_id", "inner").select(*LOCATION_COLUMNS, "batch_month")

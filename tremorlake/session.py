@@ -1,4 +1,4 @@
-"""Session helpers: a configured session, shared output folders and size-checked broadcasts."""
+"""Session helpers: a configured session, shared output folders and lineage cuts."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension tables (stations, calendars) are broadcast only below this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tremorlake") -> SparkSession:
@@ -51,16 +47,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast `df` only after checking that it holds at most `max_rows` rows.
-
-    The check reads at most max_rows + 1 rows. Beyond the bound the frame is
-    returned as is and Spark plans a shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` in the shared checkpoint folder and continue from there."""
     checkpoint_root(df.sparkSession)

@@ -3,7 +3,7 @@
 An archive line is (path, written_at, doc). Documents are parsed with a declared
 wire schema that reads every scalar as text, then cast to typed columns, so a
 quoted number and a bare one read alike and nothing is inferred. A line is
-readable when it parses as a complete JSON object with an integer Event_id;
+readable when it is one complete JSON object with an integer Event_id;
 every other line is quarantined, so each input line lands in exactly one place.
 """
 
@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremorlake.functions import calendar as cal
-from tremorlake.schemas import ARCHIVE_LINE, EVENT_HEADER, WIRE_EVENT_FIELDS, WIRE_EVENT_TEXT, WIRE_PICK_FIELDS
-
-_CORRUPT = "_corrupt"
-_WIRE_WITH_CORRUPT = T.StructType(WIRE_EVENT_TEXT.fields + [T.StructField(_CORRUPT, T.StringType())])
+from tremorlake.functions.numbers import number
+from tremorlake.schemas import ARCHIVE_LINE, WIRE_EVENT_FIELDS, WIRE_EVENT_TEXT, WIRE_PICK_FIELDS
+from tremorlake.sources.files import list_files
 
 _DOUBLE = {"ref_time", "latitude", "longitude", "depth", "magnitude"}
 _INT = {"n_stations", "n_phases"}
@@ -33,33 +32,34 @@ def read_archive(spark: SparkSession, root: str, months: list[str] | None = None
     folders are listed and read.
     """
     root = root.rstrip("/")
-    paths = [f"{root}/{m}/{m}.json" for m in months] if months is not None else [f"{root}/*/*.json"]
+    paths = [f"{root}/*/*.json"]
     if months is not None:
-        from tremorlake.sources.files import exists
-
-        paths = [p for p in paths if exists(spark, p)]
+        paths = [f"{root}/{m}/*.json" for m in months if list_files(spark, f"{root}/{m}")]
         if not paths:
             return spark.createDataFrame([], ARCHIVE_LINE)
-    return spark.read.text(paths).select(
+    return spark.read.text(paths, lineSep="\n").select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+)$", 1).alias("path"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("doc"),
     )
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    j = F.from_json(F.col("doc"), _WIRE_WITH_CORRUPT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    return lines.withColumn("_j", j)
+# A document is read inside another one, so that text after its end makes the whole unreadable.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _readable(j: Column) -> Column:
-    eid = j["Event_id"]
-    return (
-        j[_CORRUPT].isNull()
-        & eid.isNotNull()
-        & eid.rlike(r"^-?[0-9]+$")
-        & eid.try_cast("long").isNotNull()
-    )
+def _document(doc: Column, fields: str | T.StructType) -> Column:
+    """The fields of a complete JSON object; null for anything else."""
+    schema = T.StructType([T.StructField("d", fields), T.StructField("end", T.StringType())])
+    j = F.from_json(F.concat(F.lit('{"d":'), doc, F.lit(',"end":1}')), schema, _STRICT)
+    alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    return F.when(j["end"].isNotNull() & alone, j["d"])
+
+
+def event_id_of(doc: Column) -> Column:
+    """The id of a readable event document; null for any other text. Only the id is read."""
+    text = _document(doc, T.StructType([T.StructField("Event_id", T.StringType())]))["Event_id"]
+    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long"))
 
 
 def _typed_event(j: Column) -> list[Column]:
@@ -67,9 +67,9 @@ def _typed_event(j: Column) -> list[Column]:
     for wire, ours in WIRE_EVENT_FIELDS:
         v = j[wire]
         if ours == "event_id":
-            v = v.try_cast("long")
+            v = F.when(v.rlike(r"^-?[0-9]+$"), v.try_cast("long"))
         elif ours in _DOUBLE:
-            v = v.try_cast("double")
+            v = number(v)
         elif ours in _INT:
             v = v.try_cast("int")
         cols.append(v.alias(ours))
@@ -79,7 +79,7 @@ def _typed_event(j: Column) -> list[Column]:
         for wire, ours in WIRE_PICK_FIELDS:
             v = o[wire]
             if ours in _PICK_DOUBLE:
-                v = v.try_cast("double")
+                v = number(v)
             elif ours in _PICK_INT:
                 v = v.try_cast("int")
             fields.append(v.alias(ours))
@@ -89,62 +89,37 @@ def _typed_event(j: Column) -> list[Column]:
     return cols
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Archive lines with their parsed document and a readability flag.
-
-    Jobs that need both the events and the quarantined lines parse once with
-    this, persist the result and pass it to scan_parsed and quarantine_parsed.
-    """
-    return _parsed(lines).withColumn("_ok", _readable(F.col("_j")))
-
-
-def scan_parsed(parsed: DataFrame, keep_doc: bool = False) -> DataFrame:
-    extra = [F.col("doc")] if keep_doc else []
-    return parsed.where(F.col("_ok")).select("path", "written_at", *_typed_event(F.col("_j")), *extra)
-
-
-def quarantine_parsed(parsed: DataFrame) -> DataFrame:
-    return parsed.where(~F.col("_ok")).select("path", "written_at", "doc")
-
+def typed_events(lines: DataFrame) -> DataFrame:
+    """Lines that are known to be readable as typed nested events."""
+    parsed = lines.withColumn("_j", _document(F.col("doc"), WIRE_EVENT_TEXT))
+    return parsed.select("path", "written_at", *_typed_event(F.col("_j")))
 
-def scan_events_json(lines: DataFrame, keep_doc: bool = False) -> DataFrame:
-    """Readable archive lines as typed nested events, with path and written_at.
 
-    `keep_doc` also returns the raw text as `doc`, for tie-breaking in dedupe.
-    """
-    return scan_parsed(parse_lines(lines), keep_doc)
+def scan_events_json(lines: DataFrame) -> DataFrame:
+    """Readable archive lines as typed nested events, with path and written_at."""
+    return typed_events(lines).where(F.col("event_id").isNotNull())
 
 
 def quarantine_archive_docs(lines: DataFrame) -> DataFrame:
     """Archive lines that are not readable event documents, unchanged."""
-    return quarantine_parsed(parse_lines(lines))
+    return lines.where(event_id_of(F.col("doc")).isNull()).select("path", "written_at", "doc")
 
 
-def dedupe_archive_events(scanned_with_doc: DataFrame) -> DataFrame:
-    """One event per id: latest written_at, then greatest path, then greatest doc text.
+def dedupe_archive_events(lines: DataFrame) -> DataFrame:
+    """One typed event per id: latest written_at, then greatest path, then greatest doc text.
 
-    A max over a struct led by the version key, grouped by event_id: partial
-    aggregation keeps one candidate per id and partition before the shuffle, so
-    an id repeated across many lines or files costs one row per partition.
+    Lines are chosen by their id alone and only the chosen ones are parsed. A max over the
+    version and text keeps one candidate per id and partition before the shuffle, so an id
+    repeated across many lines or files costs one row per partition.
     """
-    payload = [c for c in EVENT_HEADER if c != "event_id"] + ["picks"]
-    best = scanned_with_doc.groupBy("event_id").agg(
-        F.max(F.struct("written_at", "path", "doc", *payload)).alias("w")
-    )
-    return best.select(F.col("w.path").alias("path"), F.col("w.written_at").alias("written_at"), "event_id", *[F.col(f"w.{c}").alias(c) for c in payload])
-
-
-def archive_month_paths(years: int = 1, months: int = 1) -> list[str]:
-    """Relative paths of the first `months` months of each of the first `years` years from 1980."""
-    return [
-        f"archive/{y}{m:02d}01/{y}{m:02d}01.json" for y in range(1980, 1980 + years) for m in range(1, months + 1)
-    ]
+    ids = lines.withColumn("_id", event_id_of(F.col("doc"))).where(F.col("_id").isNotNull())
+    best = ids.groupBy("_id").agg(F.max(F.struct("written_at", "path", "doc")).alias("w"))
+    return typed_events(best.select("w.*"))
 
 
 def scan_archive_months(lines: DataFrame, years: int = 1, months: int = 1) -> DataFrame:
-    """Events of the selected month files only; the path filter reaches the scan."""
-    wanted = archive_month_paths(years, months)
-    return scan_events_json(lines.where(F.col("path").isin(wanted)))
+    """Events of the selected month folders only; see archive_month_keys."""
+    return scan_events_json(lines.where(month_of_path(F.col("path")).isin(archive_month_keys(years, months))))
 
 
 def month_of_path(path: Column) -> Column:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.functions.numbers import number
 from tremorlake.schemas import STATION_TEXT
 
 
@@ -13,19 +14,14 @@ def read_stations_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STATION_TEXT).option("header", "false").csv(path)
 
 
-def _number(text: Column) -> Column:
-    """Text to double, ignoring surrounding white space; null when empty or not a number."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double")
-
-
 def typed_stations(raw: DataFrame) -> DataFrame:
     """Name and type the station columns. Codes stay exactly as written: a code with
     a trailing blank or in lower case is a different code and matches no pick."""
     return raw.select(
         F.col("station"),
-        _number(F.col("station_longitude")).alias("station_longitude"),
-        _number(F.col("station_latitude")).alias("station_latitude"),
-        _number(F.col("station_depth")).alias("station_depth"),
+        number(F.col("station_longitude")).alias("station_longitude"),
+        number(F.col("station_latitude")).alias("station_latitude"),
+        number(F.col("station_depth")).alias("station_depth"),
     )
 
 

@@ -33,7 +33,7 @@ FAR_PAST = "36500d"  # the file source must not skip old archive files by age
 
 def read_archive_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Archive lines (path, written_at, doc) from files arriving anywhere under `root`."""
-    reader = spark.readStream.format("text").option("recursiveFileLookup", True).option("maxFileAge", FAR_PAST)
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True).option("maxFileAge", FAR_PAST).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(root).select(
@@ -84,8 +84,9 @@ def relocate_stream(
         ar.quarantine_archive_docs(df).write.mode("overwrite").parquet(_epoch_dir(out, "quarantine", epoch_id))
         events = rl.archive_events(df)
         located = rl.locate_events(events, stations, method, origin)
+        # An event that cannot be located is logged without a method, so that it replaces its older location.
         versions = events.select("event_id", "written_at", "path")
-        located.join(versions, "event_id", "inner").select("event_id", "written_at", "path", "latitude", "longitude", "method").write.mode(
+        versions.join(located, "event_id", "left").select("event_id", "written_at", "path", "latitude", "longitude", "method").write.mode(
             "overwrite"
         ).parquet(_epoch_dir(out, "log", epoch_id))
         df.unpersist()
@@ -100,7 +101,7 @@ def current_locations(spark: SparkSession, out: str) -> DataFrame:
     log = _read_log(
         spark, out, "log", "event_id long, written_at timestamp, path string, latitude double, longitude double, method int"
     )
-    return _latest(log, ["latitude", "longitude", "method"]).select(*LOCATION_COLUMNS)
+    return _latest(log, ["latitude", "longitude", "method"]).where("method is not null").select(*LOCATION_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -110,10 +111,10 @@ def current_locations(spark: SparkSession, out: str) -> DataFrame:
 def station_usage_stream(
     lines: DataFrame, stations: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep `<out>/usage` current as archive files arrive.
+    """Keep the usage table current as archive files arrive; see current_usage.
 
     Each epoch logs, per event, its version and the station codes of its picks,
-    then rewrites the usage table from the latest version of every event, so a
+    then writes a new usage table from the latest version of every event, so a
     rewritten event counts once with its latest content.
     """
 
@@ -124,7 +125,7 @@ def station_usage_stream(
         events.select("event_id", "written_at", "path", codes.alias("codes")).write.mode("overwrite").parquet(
             _epoch_dir(out, "log", epoch_id)
         )
-        usage_now(spark, out, stations).write.mode("overwrite").parquet(f"{out.rstrip('/')}/usage")
+        usage_now(spark, out, stations).write.mode("overwrite").parquet(_epoch_dir(out, "usage", epoch_id))
 
     writer = lines.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -141,8 +142,10 @@ def usage_now(spark: SparkSession, out: str, stations: DataFrame) -> DataFrame:
 
 
 def current_usage(spark: SparkSession, out: str) -> DataFrame:
-    """The usage table as last rewritten."""
-    return spark.read.parquet(f"{out.rstrip('/')}/usage")
+    """The usage table of the latest epoch that was written completely."""
+    epochs = [int(d[len("epoch="):]) for d in files.list_dirs(spark, f"{out.rstrip('/')}/usage")]
+    done = [e for e in epochs if files.exists(spark, f"{_epoch_dir(out, 'usage', e)}/_SUCCESS")]
+    return spark.read.parquet(_epoch_dir(out, "usage", max(done)))
 
 
 def _usage_over_archive_sql() -> str:
