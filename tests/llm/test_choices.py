@@ -3,6 +3,8 @@ import re
 import numpy as np
 import pytest
 
+from corpus_fixtures import documents, no_documents, texts
+
 from tremorlake.llm.chat import repair_conversations
 from tremorlake.llm.mixing import capped_targets, mix_sources, route
 from tremorlake.llm.neighbours import nearest_neighbours

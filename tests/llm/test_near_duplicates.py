@@ -1,6 +1,6 @@
 from collections import Counter, defaultdict
 
-from conftest import WORD
+from corpus_fixtures import WORD, documents, made_up, no_documents, texts
 
 from tremorlake.llm.fingerprints import similar_texts
 from tremorlake.llm.groups import components

@@ -1,7 +1,7 @@
 import hashlib
 from collections import defaultdict
 
-from conftest import WORD
+from corpus_fixtures import WORD, documents, made_up, no_documents, texts
 
 from tremorlake.llm.line_duplicates import remove_repeated_lines
 from tremorlake.llm.long_repeats import remove_repeats

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_fixtures import documents, made_up, no_documents, texts
+
 from tremorlake.llm.packing import fit_together, pack_documents
 from tremorlake.llm.prefix_counts import PrefixCounts, token_counts
 from tremorlake.llm.word_tokens import load_tokenizer, tokenizer_path
