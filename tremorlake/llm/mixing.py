@@ -124,7 +124,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), repeats
     running = Window.partitionBy("_sources").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
     reached = buckets.withColumn("_after", F.sum("words").over(running)).join(plan, "_sources").where(F.col("_after") > F.col("_rest"))
     last = reached.groupBy("_sources").agg(F.min("_bucket").alias("_last"), F.min(F.struct("_bucket", (F.col("_after") - F.col("words")).alias("n")))["n"].alias("_before"))
-    placed = sized.join(plan.join(last, "_sources", "left"), "_sources", "left")
+    # These tables have a row per set of sources, as few as the totals above.
+    placed = sized.join(F.broadcast(plan.join(last, "_sources", "left")), "_sources", "left")
     within = Window.partitionBy("_sources").orderBy("_ticket", "doc_id", "_size").rowsBetween(Window.unboundedPreceding, 0)
     fits = F.col("_before") + F.sum("_size").over(within) - F.col("_size") / 2 <= F.col("_rest")
     edge = F.coalesce(F.col("_bucket") == F.col("_last"), F.lit(False))
@@ -135,8 +136,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), repeats
     gaps = chosen.groupBy("_sources").agg((F.first("_rest") - F.sum(F.when(F.col("_more"), F.col("_size")).otherwise(0))).alias("_gap"))
     change = F.when(F.col("_more"), -F.col("_size")).otherwise(F.col("_size"))
     off = F.abs(F.col("_gap") - change)
-    swaps = chosen.join(gaps, "_sources").where(off < F.abs("_gap")).groupBy("_sources").agg(F.min(F.struct(off.alias("off"), "_ticket", "doc_id")).alias("_swap"))
+    swaps = chosen.join(F.broadcast(gaps), "_sources").where(off < F.abs("_gap")).groupBy("_sources").agg(F.min(F.struct(off.alias("off"), "_ticket", "doc_id")).alias("_swap"))
     swapped = F.coalesce((F.col("_swap._ticket") == F.col("_ticket")) & F.col("_swap.doc_id").eqNullSafe(F.col("doc_id")), F.lit(False))
-    final = chosen.join(swaps, "_sources", "left").withColumn("_more", F.col("_more") != swapped)
+    final = chosen.join(F.broadcast(swaps), "_sources", "left").withColumn("_more", F.col("_more") != swapped)
     taken = F.col("_size") * (F.coalesce("_times", F.lit(0)) + F.col("_more").cast("long"))
     return final.select("doc_id", F.col("_size").alias("size"), "source_size", "target", taken.alias("taken"))
