@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SEPARATORS = b" \t\n\x0b\x0c\r"
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[list(SEPARATORS)] = False
