@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from tremorlake.llm.word_tokens import MAX_WORDS, distinct_words, load_tokenizer, tokenizer_path
+from tremorlake.llm.word_tokens import distinct_words, load_tokenizer, tokenizer_path
 from tremorlake.llm.words import split_words, text_bytes, text_chunks
 from tremorlake.session import ship_package
 
@@ -27,6 +27,8 @@ from tremorlake.session import ship_package
 # never changed by composition. Other words are counted by the library itself.
 PLAIN_WORD = regex.compile("[!-~¡-įı-ſ]+")
 END = "</w>"
+#: What a worker has learnt is dropped beyond this many words or prefixes, so its memory is bounded.
+MAX_STATES = 900_000
 
 
 def byte_letters() -> list[str]:
@@ -116,7 +118,7 @@ class PrefixCounts:
 
     def of_words(self, words) -> np.ndarray:
         """Tokens of each word of split texts."""
-        if max(len(self.states), len(self.pairs), len(self.counts)) > MAX_WORDS:
+        if max(len(self.states), len(self.pairs), len(self.counts)) > MAX_STATES:
             self.clear()
         names, one, entry = distinct_words(words)
         raw, known, keys = words.data.tobytes(), self.counts, names.tolist()
