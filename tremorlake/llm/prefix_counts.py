@@ -19,13 +19,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from tremorlake.llm.word_tokens import distinct_words, load_tokenizer, tokenizer_path
+from tremorlake.llm.word_tokens import PLAIN_WORD, distinct_words, load_tokenizer, piece_pattern, tokenizer_path
 from tremorlake.llm.words import split_words, text_bytes, text_chunks
 from tremorlake.session import ship_package
 
-# Printable ASCII and the Latin letters and signs up to U+017F: one character each when lower-cased,
-# never changed by composition. Other words are counted by the library itself.
-PLAIN_WORD = regex.compile("[!-~¡-įı-ſ]+")
 END = "</w>"
 #: What a worker has learnt is dropped beyond this many words or prefixes, so its memory is bounded.
 MAX_STATES = 900_000
@@ -49,7 +46,7 @@ class PrefixCounts:
         self.rank = {tuple(m): k for k, m in enumerate(merges)}
         self.vocabulary = spec["model"]["vocab"]
         self.longest = max(map(len, self.vocabulary))
-        self.pieces = regex.compile(next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if "pattern" in p))
+        self.pieces = piece_pattern(spec)
         self.letters = byte_letters()
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.clear()
@@ -99,7 +96,7 @@ class PrefixCounts:
         return self.step(letters, len(letters), END)[0]
 
     def word(self, text: str) -> int:
-        """Tokens of a word as the library counts them."""
+        """Tokens of a word as the library counts them. Words that are not plain are left to the library itself."""
         if not PLAIN_WORD.fullmatch(text) or any(s in text for s in self.special):
             return len(self.library.encode(text, add_special_tokens=False).ids)
         letters = self.letters
