@@ -134,9 +134,10 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, count: int = 10, co
     placed = cut_lineage(rows.mapInArrow(place, "cell long, id long, v array<double>, p array<double>"))
     # A cell with many equal vectors is dealt out over several parts.
     sides = [f(F.get("p", F.lit(k))).alias(f"{name}{k}") for name, f in (("low", F.min), ("high", F.max)) for k in range(PROJECTIONS)]
-    cells = cut_lineage(placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).alias("parts"), *sides))
+    # Broadcast: there are at most as many cells as sampled rows, each a few numbers (under 10 MB in all).
+    cells = F.broadcast(cut_lineage(placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).alias("parts"), *sides)))
     part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    data = placed.join(cells.select("cell", "parts"), "cell").select("cell", part.alias("part"), "id", "v", "p", F.lit(None).cast("double").alias("within"))
+    data = placed.join(F.broadcast(cells.select("cell", "parts")), "cell").select("cell", part.alias("part"), "id", "v", "p", F.lit(None).cast("double").alias("within"))
     queries = placed.where(F.col("id") % every == 0)
     each_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
 
@@ -157,7 +158,7 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, count: int = 10, co
 
     top = lambda found: found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct("score", "vec_id"))), 1, count).alias("best"))
     columns = ["cell", "part", "id", "v", "p", "within"]
-    home = queries.join(cells.select("cell", "parts"), "cell").select("*", each_part, F.lit(float("inf")).alias("within")).select(columns)
+    home = queries.join(F.broadcast(cells.select("cell", "parts")), "cell").select("*", each_part, F.lit(float("inf")).alias("within")).select(columns)
     first = cut_lineage(search(home))
     within = F.when(F.size("best") == count, F.element_at("best", -1)["score"]).otherwise(float("inf"))
     bounded = queries.join(top(first).select(F.col("query_id").alias("id"), within.alias("within")), "id", "left").fillna(float("inf"), ["within"])
