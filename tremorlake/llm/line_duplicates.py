@@ -124,11 +124,12 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     paired = F.when(F.col("half0").isNotNull() & F.col("n").isNull(), F.col("name"))
     texts = texts.join(by_document(lines, F.collect_list("name").alias("original"), F.collect_list(paired).alias("paired")), "doc_id", "left")
 
-    found = texts.mapInArrow(variants, "key long, place int, doc_id long, number long, name long")
-    line, alike, same_place = F.struct("doc_id", "number"), Window.partitionBy("key"), Window.partitionBy("key", "place")
-    whole = F.col("place") < 0
-    earliest = {"whole": F.min(F.when(whole, line)).over(alike), "shorter": F.min(F.when(~whole, line)).over(alike), "same": F.min(line).over(same_place)}
-    first = F.when(whole, F.col("shorter")).otherwise(F.least("whole", "same"))
-    edited = found.withColumns(earliest).where(first < line).select("doc_id", "name")
+    found = cut_lineage(texts.mapInArrow(variants, "key long, place int, doc_id long, number long, name long"))
+    # A variant that very many lines share is reduced to its earliest line per place before it is looked at as a whole.
+    line, alike, whole = F.struct("doc_id", "number"), Window.partitionBy("key"), F.col("place") < 0
+    places = found.groupBy("key", "place").agg(F.min(line).alias("same"))
+    earliest = {"whole": F.min(F.when(whole, F.col("same"))).over(alike), "shorter": F.min(F.when(~whole, F.col("same"))).over(alike)}
+    first = places.withColumns(earliest).select("key", "place", F.when(whole, F.col("shorter")).otherwise(F.least("whole", "same")).alias("first"))
+    edited = found.join(first, ["key", "place"]).where(F.col("first") < line).select("doc_id", "name")
     texts = texts.join(by_document(edited, F.collect_set("name").alias("edited")), "doc_id", "left")
     return texts.mapInArrow(remove, "doc_id long, n_lines long, n_removed long, text string")
