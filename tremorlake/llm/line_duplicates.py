@@ -124,7 +124,8 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     paired = F.when(F.col("half0").isNotNull() & F.col("n").isNull(), F.col("name"))
     texts = texts.join(by_document(lines, F.collect_list("name").alias("original"), F.collect_list(paired).alias("paired")), "doc_id", "left")
 
-    found = cut_lineage(texts.mapInArrow(variants, "key long, place int, doc_id long, number long, name long"))
+    # Not checkpointed: variants are found twice, but in one plan that shuffles the texts only once.
+    found = texts.mapInArrow(variants, "key long, place int, doc_id long, number long, name long")
     # A variant that very many lines share is reduced to its earliest line per place before it is looked at as a whole.
     line, alike, whole = F.struct("doc_id", "number"), Window.partitionBy("key"), F.col("place") < 0
     places = found.groupBy("key", "place").agg(F.min(line).alias("same"))
