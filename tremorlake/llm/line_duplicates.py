@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.llm.words import range_hashes, signed, split_words, text_chunks, word_hashes
+from tremorlake.llm.words import range_hashes, signed, split_words, text_bytes, text_chunks, word_hashes
 from tremorlake.session import cut_lineage, ship_package
 
 LEAST_WORDS = 5
@@ -31,8 +31,8 @@ def split_lines(rows: pa.RecordBatch, least: int) -> dict[str, np.ndarray]:
     words = split_words(rows["text"])
     names = word_hashes(words)
     feeds = np.flatnonzero(words.data == ord("\n"))
-    number = np.searchsorted(feeds, words.starts)
     text = np.repeat(np.arange(len(rows)), np.diff(words.first))
+    number = np.searchsorted(feeds, words.starts) - np.searchsorted(feeds, text_bytes(rows["text"])[1])[text]
     opens = np.ones(len(names), bool)
     opens[1:] = (number[1:] != number[:-1]) | (text[1:] != text[:-1])
     start = np.flatnonzero(opens)
@@ -95,20 +95,19 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
             keys = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
             owner = np.concatenate(owner) if owner else np.zeros(0, np.int64)
             places = np.concatenate(places) if places else owner
-            columns = [pa.array(signed(keys)), pa.array(places.astype(np.int32)), rows["doc_id"].take(pa.array(lines["text"][owner])), pa.array(lines["number"][owner]), pa.array(signed(lines["name"][owner]))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "place", "doc_id", "number", "name"])
+            columns = [pa.array(signed(keys)), pa.array(places.astype(np.int32)), rows["doc_id"].take(pa.array(lines["text"][owner])), pa.array(lines["number"][owner].astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "place", "doc_id", "number"])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_chunks(batches):
-            lines, every = split_lines(rows, least_words), split_words(rows["text"])
-            stays = listed(lines, rows["original"]) & ~listed(lines, rows["edited"])
-            # Line numbers count over all texts of the batch; each text begins at its own offset.
-            kept = {(t, n) for t, n in zip(lines["text"][stays].tolist(), lines["number"][stays].tolist())}
-            out, counts, removed, number = [], [], [], 0
+            lines = split_lines(rows, least_words)
+            stays = listed(lines, rows["original"])
+            kept = set(zip(lines["text"][stays].tolist(), lines["number"][stays].tolist()))
+            kept -= {(k, n) for k, numbers in enumerate(rows["edited"].to_pylist()) for n in numbers or ()}
+            out, counts, removed = [], [], []
             for k, (doc_id, text) in enumerate(zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist())):
                 parts = text.split("\n") if text else []
-                left = [p for i, p in enumerate(parts, number) if doc_id is None or (k, i) in kept or len(p.encode().split()) < least_words]
-                number += max(0, len(parts) - 1)
+                left = [p for i, p in enumerate(parts) if doc_id is None or (k, i) in kept or len(p.encode().split()) < least_words]
                 out.append("\n".join(left) if text else text)
                 counts.append(len(parts))
                 removed.append(len(parts) - len(left))
@@ -125,12 +124,12 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     texts = texts.join(by_document(lines, F.collect_list("name").alias("original"), F.collect_list(paired).alias("paired")), "doc_id", "left")
 
     # Not checkpointed: variants are found twice, but in one plan that shuffles the texts only once.
-    found = texts.mapInArrow(variants, "key long, place int, doc_id long, number long, name long")
+    found = texts.mapInArrow(variants, "key long, place int, doc_id long, number int")
     # A variant that very many lines share is reduced to its earliest line per place before it is looked at as a whole.
     line, alike, whole = F.struct("doc_id", "number"), Window.partitionBy("key"), F.col("place") < 0
     places = found.groupBy("key", "place").agg(F.min(line).alias("same"))
     earliest = {"whole": F.min(F.when(whole, F.col("same"))).over(alike), "shorter": F.min(F.when(~whole, F.col("same"))).over(alike)}
     first = places.withColumns(earliest).select("key", "place", F.when(whole, F.col("shorter")).otherwise(F.least("whole", "same")).alias("first"))
-    edited = found.join(first, ["key", "place"]).where(F.col("first") < line).select("doc_id", "name")
-    texts = texts.join(by_document(edited, F.collect_set("name").alias("edited")), "doc_id", "left")
+    edited = found.join(first, ["key", "place"]).where(F.col("first") < line).select("doc_id", "number")
+    texts = texts.join(by_document(edited, F.collect_set("number").alias("edited")), "doc_id", "left")
     return texts.mapInArrow(remove, "doc_id long, n_lines long, n_removed long, text string")
