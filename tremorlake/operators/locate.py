@@ -16,7 +16,7 @@ from typing import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions import geo
@@ -247,8 +247,8 @@ def station_residuals(located: DataFrame, grid: Grid = Grid()) -> DataFrame:
     node = F.col("node")
     late = F.col("t_obs") - grid.travel_time(node, F.col("x_km"), F.col("y_km"))
     late = picks.join(best_nodes(located, grid=grid).select("event_id", "node"), "event_id").select("event_id", "station", late.alias("r"))
-    shift = late.groupBy("event_id").agg(F.avg("r").alias("shift"))
-    residual = late.join(shift, "event_id").select("station", (F.col("r") - F.col("shift")).alias("residual"))
+    shift = F.avg("r").over(Window.partitionBy("event_id"))
+    residual = late.select("station", (F.col("r") - shift).alias("residual"))
     return residual.groupBy("station").agg(
         F.count("*").alias("n_picks"), F.avg("residual").alias("mean_residual"), F.stddev_pop("residual").alias("spread")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.operators import augment as ag
+from tremorlake.plans import quality
 from tremorlake.plans import relocate as rl
 from tremorlake.schemas import EVENT_COLUMNS
 from tremorlake.session import fresh_dir
@@ -142,3 +143,14 @@ def relocate_new_months(spark: SparkSession, tables_dir: str, method: int = 2, o
     """Relocate archive months missing from the output table and add them."""
     table = out or fresh_dir(spark, "relocate_months")
     return rl.relocate_new_months(archive_lines(spark, tables_dir), _stations(spark, tables_dir), method, table)
+
+
+def evaluate_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the three location methods over the archive."""
+    return quality.evaluate_methods(archive_lines(spark, tables_dir), _stations(spark, tables_dir))
+
+
+def relocate_with_station_delays(spark: SparkSession, tables_dir: str, rounds: int = 5, out: str | None = None) -> DataFrame:
+    """Relocate the archive by grid search, corrected for stations that report late or early."""
+    out = out or fresh_dir(spark, "station_delays")
+    return quality.relocate_with_station_delays(archive_lines(spark, tables_dir), _stations(spark, tables_dir), out, rounds)

@@ -29,7 +29,8 @@ def locate_events(events: DataFrame, stations: DataFrame, method: int, origin: s
     return loc.locate(method, events, lambda: pk.join_picks_stations(pk.explode_picks(events), stations), origin)
 
 
-def _refuse_existing(spark, table: str) -> None:
+def refuse_existing(spark, table: str) -> None:
+    """Raise if a location table is already there."""
     if files.exists(spark, table):
         raise FileExistsError(f"location table already exists: {table}")
 
@@ -42,7 +43,7 @@ def relocate(lines: DataFrame, stations: DataFrame, method: int, table: str, qua
     """
     loc.check_method(method)
     spark = lines.sparkSession
-    _refuse_existing(spark, table)
+    refuse_existing(spark, table)
     if quarantine:
         ar.quarantine_archive_docs(lines).write.mode("overwrite").parquet(quarantine)
     out = locate_events(archive_events(lines), stations, method, origin).select(*LOCATION_COLUMNS)
@@ -62,7 +63,7 @@ def relocate_all_methods(lines: DataFrame, stations: DataFrame, tables: dict[int
         raise ValueError("tables must name one table for each of methods 0, 1 and 2")
     spark = lines.sparkSession
     for t in tables.values():
-        _refuse_existing(spark, t)
+        refuse_existing(spark, t)
     if quarantine:
         ar.quarantine_archive_docs(lines).write.mode("overwrite").parquet(quarantine)
     events = cut_lineage(archive_events(lines))

@@ -25,16 +25,16 @@ _PICK_INT = {"quality"}
 
 
 def read_archive(spark: SparkSession, root: str, months: list[str] | None = None) -> DataFrame:
-    """Read archive files as lines (path, written_at, doc).
+    """Read all files of all month folders, whatever their names, as lines (path, written_at, doc).
 
     path is the file's last three path parts, e.g. archive/19800101/19800101.json,
     and written_at its modification time. With `months`, only those month
     folders are listed and read.
     """
     root = root.rstrip("/")
-    paths = [f"{root}/*/*.json"]
+    paths = [f"{root}/{'[0-9]' * 8}/*"]
     if months is not None:
-        paths = [f"{root}/{m}/*.json" for m in months if list_files(spark, f"{root}/{m}")]
+        paths = [f"{root}/{m}/*" for m in months if list_files(spark, f"{root}/{m}")]
         if not paths:
             return spark.createDataFrame([], ARCHIVE_LINE)
     return spark.read.text(paths, lineSep="\n").select(
@@ -106,14 +106,15 @@ def quarantine_archive_docs(lines: DataFrame) -> DataFrame:
 
 
 def dedupe_archive_events(lines: DataFrame) -> DataFrame:
-    """One typed event per id: latest written_at, then greatest path, then greatest doc text.
+    """One typed event per id: latest written_at, then greatest month folder, then greatest doc text.
 
     Lines are chosen by their id alone and only the chosen ones are parsed. A max over the
     version and text keeps one candidate per id and partition before the shuffle, so an id
     repeated across many lines or files costs one row per partition.
     """
     ids = lines.withColumn("_id", event_id_of(F.col("doc"))).where(F.col("_id").isNotNull())
-    best = ids.groupBy("_id").agg(F.max(F.struct("written_at", "path", "doc")).alias("w"))
+    folder = F.regexp_replace("path", "[^/]*$", "")
+    best = ids.groupBy("_id").agg(F.max(F.struct("written_at", folder.alias("folder"), "doc", "path")).alias("w"))
     return typed_events(best.select("w.*"))
 
 
