@@ -23,21 +23,22 @@ def without_repeats(texts, window=20):
 
 
 def without_repeated_lines(texts):
-    """Compare each line with all variants of all earlier lines."""
+    """Compare each line with all variants of all earlier lines, by words and by characters."""
     whole, shorter, out = set(), defaultdict(set), {}
     for doc_id, text in sorted(texts.items()):
         parts, left = text.split("\n") if text else [], []
         for part in parts:
             words = tuple(part.encode().split())
-            n = len(words)
-            variants = [words[:i] + words[i + 1 :] for i in range(n)] if n >= 8 else []
-            near = any((v in whole and n > 8) or (i, n) in shorter[v] for i, v in enumerate(variants)) or (n >= 8 and bool(shorter.get(words)))
-            if n < 5 or not (near or words in whole):
-                left.append(part)
-            if n >= 5:
-                whole.add(words)
+            forms = [words] * (len(words) >= 8) + [b" ".join(words).decode()] * (0 < len(words) <= 8)
+            near = False
+            for form in forms:
+                variants = [form[:i] + form[i + 1 :] for i in range(len(form))] if len(form) > 1 else []
+                near |= form in whole or form in shorter or any(v in whole or (i, len(form)) in shorter.get(v, ()) for i, v in enumerate(variants))
+                whole.add(form)
                 for i, v in enumerate(variants):
-                    shorter[v].add((i, n))
+                    shorter[v].add((i, len(form)))
+            if not near:
+                left.append(part)
         out[doc_id] = (len(parts), len(parts) - len(left), "\n".join(left))
     return out
 
@@ -60,7 +61,14 @@ def test_lines_match_a_comparison_of_all_variants(documents, texts):
 
 def test_one_word_may_differ_but_not_two(made_up, no_documents):
     line = "one two three four five six seven eight nine"
-    rows = [line, line.replace("five", "5"), line + " ten", "zero " + line.removesuffix(" nine"), "short line\nshort line", None, ""]
+    rows = [line, line.replace("five", "5"), line + " ten", "zero " + line.removesuffix(" nine"), "short line\nshort  line\n\n", None, ""]
     got = {r.doc_id: r.text for r in remove_repeated_lines(made_up(*rows)).collect()}
-    assert got == {0: line, 1: "", 2: "", 3: rows[3], 4: rows[4], 5: None, 6: ""}
+    assert got == {0: line, 1: "", 2: "", 3: rows[3], 4: "short line\n\n", 5: None, 6: ""}
     assert remove_repeated_lines(no_documents).count() == 0
+
+
+def test_short_lines_and_lines_without_blanks(made_up):
+    rows = ["Yes.\nAll rights reserved.\n今日は天気がいいので散歩に行きます。", "All rights reserved!\nYes.\nNo.", "今日は天気がよいので散歩に行きます。\n今日は天気が悪いので家にいます。", "a\nb\na"]
+    rows += ["one two three four five six seven", "one two three four five six sev en", "one two three four five six seven eight"]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(made_up(*rows)).collect()}
+    assert got == {0: rows[0], 1: "No.", 2: "今日は天気が悪いので家にいます。", 3: "a\nb", 4: rows[4], 5: "", 6: rows[6]}

@@ -108,6 +108,24 @@ def word_hashes(words: Words) -> np.ndarray:
     return range_hashes(_BYTE_CODES[words.data], words.starts, words.ends)
 
 
+def character_hashes(words: Words, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit name for each character of each run of words, and where each run starts (one more entry for the end).
+
+    A run is words starts to ends of one text, with a single blank between words. No character
+    has the name of a word.
+    """
+    counts = ends - starts
+    word = np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+    # A word brings the separator before it, except at the start of a run.
+    size = words.ends[word] - words.starts[word] + (word != np.repeat(starts, counts))
+    until = np.cumsum(size)
+    data = words.data[np.arange(size.sum()) + np.repeat(words.ends[word] - until, size)]
+    data = np.where(_IN_WORD[data], data, ord(" "))
+    heads = np.flatnonzero((data & 0xC0) != 0x80)
+    names = range_hashes(_BYTE_CODES[data], heads, np.append(heads[1:], len(data))[: len(heads)])
+    return mixed(~names), np.searchsorted(heads, np.append(0, until)[np.append(0, np.cumsum(counts))])
+
+
 def shingles(names: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of `size` words of each text, and where each text's runs start.
 
