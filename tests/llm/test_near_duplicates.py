@@ -1,10 +1,12 @@
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from corpus_fixtures import WORD, documents, made_up, no_documents, texts
 
 from tremorlake.llm.fingerprints import similar_texts
 from tremorlake.llm.groups import components
-from tremorlake.llm.near_duplicates import near_duplicates
+from tremorlake.llm.near_duplicates import LANES, TOKENS, chosen_paths, least_lanes, near_duplicates
 
 
 def shingle_set(text):
@@ -46,6 +48,21 @@ def test_groups_larger_than_a_node(documents, texts):
     assert found(near_duplicates(documents, node_size=3)) == linked_components(texts, 85)
 
 
+def test_pairs_at_the_threshold_meet_in_large_nodes(spark):
+    # Made-up tokens: documents 2k and 2k + 1 agree in each token with a chance of 0.8.
+    draw = np.random.default_rng(3)
+    one, other = draw.integers(0, 1 << 62, (2, 10_000, TOKENS))
+    both = np.stack([one, np.where(draw.random(one.shape) < 0.8, one, other)], axis=1).reshape(-1, TOKENS)
+    sets = spark.createDataFrame(list(enumerate(both.tolist())), "doc_id long, tokens array<long>")
+    met = chosen_paths(sets, node_size=1).selectExpr("grp", "id div 2 as pair").groupBy("grp", "pair").count().where("count > 1")
+    assert met.select("pair").distinct().count() == 10_000
+
+
+def test_sketches_of_pairs_at_the_threshold_agree():
+    agree = np.random.default_rng(4).binomial(LANES, 0.8, 1_000_000)
+    assert (agree < least_lanes(80)).sum() < 20
+
+
 def test_odd_texts(made_up, no_documents):
     words = " ".join(f"w{k}" for k in range(60))
     rows = near_duplicates(made_up(None, "", " \n", "one two", "One  TWO", words, words + " end", "é" * 50_000)).collect()

@@ -7,13 +7,16 @@ with few documents is compared exhaustively; a larger one is branched again. Com
 the nodes uses short sketches and only groups documents that may be linked. Every group is
 then confirmed on the full shingle sets.
 
-For a pair at the threshold of 0.85, the chance to meet in none of eight trees and the
-chance that sketches reject it are each below one in a hundred thousand.
+Each tree has minwise tokens of its own for every level. For a pair at the lowest threshold,
+0.80, the chance to meet in none of the ten trees is one in ten million if its nodes are small
+at once, and one in 220,000 if they stay large through all branchings. The chance that
+sketches reject a pair at the threshold is below one in a hundred thousand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +28,11 @@ from tremorlake.llm.words import mixed, shingles, signed, split_words, text_chun
 from tremorlake.session import cut_lineage, ship_package
 
 SHINGLE_WORDS = 5
-TREES = 8
-TOKENS = 16
+TREES = 10
 BRANCHES = 2
 DEPTH = 3
+TREE_TOKENS = 1 + BRANCHES * DEPTH
+TOKENS = TREES * TREE_TOKENS
 LANES = 64
 NODE_SIZE = 500
 _random = np.random.default_rng(85)
@@ -77,10 +81,12 @@ def chosen_paths(sets: DataFrame, node_size: int = NODE_SIZE) -> DataFrame:
     """Nodes of all trees that hold several documents, as rows (grp, id).
 
     Nodes of more than `node_size` documents are branched by BRANCHES further tokens, DEPTH
-    times; what is still larger consists of documents alike in all tokens tried.
+    times; what is still larger consists of documents alike in all tokens tried. Tree t has the
+    tokens from t * TREE_TOKENS on: one for its first nodes, then BRANCHES for each level.
     """
     tokens = sets.select(F.col("doc_id").alias("id"), "tokens")
-    rows = tokens.select("id", F.posexplode(F.slice("tokens", 1, TREES))).select(F.xxhash64("pos", "col").alias("grp"), "id")
+    first = F.explode(F.array([F.lit(t * TREE_TOKENS) for t in range(TREES)])).alias("tree")
+    rows = tokens.select("id", "tokens", first).select(F.xxhash64("tree", F.get("tokens", F.col("tree"))).alias("grp"), "id", "tree")
     nodes = None
     for level in range(DEPTH + 1):
         sizes = rows.groupBy("grp").agg(F.count("*").alias("size")).where("size > 1")
@@ -91,9 +97,9 @@ def chosen_paths(sets: DataFrame, node_size: int = NODE_SIZE) -> DataFrame:
         nodes = kept if nodes is None else nodes.unionByName(kept)
         if last:
             return nodes
-        lane = lambda k: F.pmod(F.xxhash64("grp", k), F.lit(TOKENS)).cast("int")
-        branches = large.join(tokens, "id").withColumn("branch", F.explode(F.array([F.lit(k) for k in range(BRANCHES)])))
-        rows = branches.select(F.xxhash64("grp", lane(F.col("branch")), F.get("tokens", lane(F.col("branch")))).alias("grp"), "id").distinct()
+        further = F.explode(F.array([F.col("tree") + 1 + level * BRANCHES + k for k in range(BRANCHES)]))
+        branches = large.join(tokens, "id").withColumn("token", further)
+        rows = branches.select(F.xxhash64("grp", "token", F.get("tokens", F.col("token"))).alias("grp"), "id", "tree")
 
 
 def _parts(table: pa.Table, at: np.ndarray, linked) -> pa.RecordBatch:
@@ -110,8 +116,18 @@ def _parts(table: pa.Table, at: np.ndarray, linked) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*(table[n].combine_chunks() if table[n].num_chunks != 1 else table[n].chunk(0) for n in names), pa.array(ids), pa.array(roots)], [*names, "id", "root"])
 
 
-def compare_sketches(least: float):
-    """Links documents whose sketches agree in at least the share `least` of lanes."""
+def least_lanes(percent: int) -> int:
+    """In how many lanes the sketches of a pair with a similarity of percent/100 agree, but for one pair in 100,000."""
+    share, fewer = percent / 100, 0.0
+    for k in range(LANES):
+        fewer += comb(LANES, k) * share**k * (1 - share) ** (LANES - k)
+        if fewer > 1e-5:
+            return k
+    return LANES
+
+
+def compare_sketches(least: int):
+    """Links documents whose sketches agree in at least `least` lanes."""
 
     def compare(table: pa.Table, at: np.ndarray) -> pa.RecordBatch:
         lanes = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, LANES)
@@ -120,7 +136,7 @@ def compare_sketches(least: float):
             same = np.zeros((b - a, b - a), np.uint8)
             for lane in lanes[a:b].T:
                 same += lane[:, None] == lane
-            return same >= least * LANES
+            return same >= least
 
         return _parts(table, at, linked)
 
@@ -173,8 +189,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, node_size: int = NODE_SI
     copies = sets.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_id").alias("copy_of"))
     distinct = sets.join(copies.select(F.col("copy_of").alias("doc_id")), "doc_id", "left_semi")
     nodes = chosen_paths(distinct, node_size).join(distinct.select(F.col("doc_id").alias("id"), "sketch"), "id")
-    # Sketches of a pair at the threshold agree in fewer lanes than this about once in 300,000.
-    likely = components(link_groups(nodes, compare_sketches(percent / 100 - 0.2), node_size))
+    likely = components(link_groups(nodes, compare_sketches(least_lanes(percent)), node_size))
     roots = likely.select("root").distinct().select(F.col("root").alias("id"), "root")
     members = likely.unionByName(roots).select(F.col("root").alias("grp"), "id")
     texts = docs.select(F.col("doc_id").alias("id"), "text")
