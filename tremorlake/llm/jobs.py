@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.llm import chat, line_duplicates, long_repeats, mixing, near_duplicates, neighbours, packing, prefix_counts, toxicity
+from tremorlake.llm import chat, line_duplicates, long_repeats, main_text, mixing, near_duplicates, neighbours, packing, prefix_counts, toxicity
 from tremorlake.sources.tables import read_table
 
 
@@ -51,3 +51,8 @@ def deduplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All conversations with repaired roles, rendered turn by turn."""
     return chat.repair_conversations(read_table(spark, tables_dir, "conversations"))
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
