@@ -4,10 +4,9 @@ Method 0 reports the catalog epicentre, method 1 the mean position of the statio
 that recorded the event, and method 2 the node of a 1 km travel-time grid around
 the epicentre that best fits the P arrivals.
 
-Grid search plan: located picks are hash-partitioned by event_id once; each pick
-then expands to the grid nodes inside its partition, and both aggregations (per
-event and node, then per event) reuse that partitioning. The 441-fold expansion
-is never shuffled: the only exchange moves one small row per pick.
+Grid search plan: located picks are hash-partitioned by event_id once, as one small row
+each. Tasks then work on arrays of many events at a time (see grid_search), so neither the
+shuffle nor a hash table ever holds a row per node.
 """
 
 from __future__ import annotations
@@ -16,23 +15,20 @@ from typing import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions import geo
+from tremorlake.operators import grid_search as gs
+from tremorlake.operators.event_batches import apply_per_event, summarise_per_event
 from tremorlake.operators.picks import filter_p_picks, project_local_km, usable_pick
 from tremorlake.schemas import LOCATION, LOCATION_COLUMNS
-from tremorlake.session import ship_package
 
 # Grid defaults: +-10 km in 1 km steps (21 x 21 = 441 nodes), uniform 6 km/s.
 HALF_WIDTH_KM = 10
 STEP_KM = 1
 VELOCITY_KM_S = 6.0
-# Misfits are compared after quantising to 1e-6 s^2, so that rounding noise cannot
-# decide a mathematical tie; 0.499 keeps round decimal misfits off the boundary.
-MISFIT_QUANTUM = 1e6
-MISFIT_OFFSET = 0.499
-
 ORIGINS = ("mean", "sum")
 
 
@@ -66,6 +62,11 @@ class Grid:
         self.side = int(round(2 * half_width_km / step_km)) + 1
         self.n_nodes = self.side * self.side
 
+    def positions(self) -> tuple[np.ndarray, np.ndarray]:
+        """Km east and north of the epicentre, by node."""
+        node = np.arange(self.n_nodes)
+        return (node % self.side) * self.step - self.half_width, node // self.side * self.step - self.half_width
+
     def nodes(self) -> Column:
         return F.sequence(F.lit(0), F.lit(self.n_nodes - 1))
 
@@ -108,117 +109,31 @@ def _check_origin(origin: str) -> None:
         raise ValueError(f"origin must be one of {ORIGINS}, not {origin!r}")
 
 
-def _shift_and_misfit(n: Column, s1: Column, s2: Column, origin: str):
-    """Origin-time shift and sum of squared residuals after the shift.
-
-    'mean' shifts by the mean residual S1/n, leaving S2 - S1^2/n. 'sum' shifts by
-    S1 itself, a variant kept for comparing published results, leaving
-    S2 + (n - 2) S1^2.
-    """
-    if origin == "mean":
-        shift = s1 / n
-        misfit = s2 - s1 * s1 / n
-    else:
-        shift = s1
-        misfit = s2 + (n - 2) * s1 * s1
-    zero = F.lit(0.0)
-    return F.when(n > 0, shift).otherwise(zero), F.when(n > 0, misfit).otherwise(zero)
-
-
-def node_sums(located: DataFrame, grid: Grid = Grid()) -> DataFrame:
-    """Per event and node: usable-pick count n, S1 = sum of residuals r, S2 = sum of r^2.
-
-    r = (arrival - origin time) - travel time. Picks that the grid cannot use still
-    mark their event, through node 0 with n = 0, so that such events take the
-    south-west corner without a separate join.
-    """
-    ok = usable_pick()
-    lat0, lon0 = F.col("latitude"), F.col("longitude")
-    picks = located.select(
+def search_picks(located: DataFrame) -> DataFrame:
+    """Located picks as the array searches take them: event_id, lat0, lon0, x, y and t, the last
+    three null for picks that the grid cannot use. Such picks still mark their event."""
+    lat0, lon0, ok = F.col("latitude"), F.col("longitude"), usable_pick()
+    return located.select(
         "event_id",
         lat0.alias("lat0"),
         lon0.alias("lon0"),
-        ok.alias("usable"),
-        geo.east_km(F.col("station_longitude"), lat0, lon0).alias("x"),
-        geo.north_km(F.col("station_latitude"), lat0).alias("y"),
-        (F.col("arrival_time") - F.col("ref_time")).alias("t"),
-    )
-    node = F.col("node")
-    # The shuffle carries one small row per pick, so adaptive execution would merge
-    # it into a few partitions and leave the 441-fold expansion to a few cores; an
-    # explicit partition count keeps it spread over the cluster.
-    spark = located.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    expanded = (
-        picks.repartition(parts, "event_id")
-        .select(
-            "event_id",
-            "lat0",
-            "lon0",
-            "usable",
-            "x",
-            "y",
-            "t",
-            F.explode(F.when(F.col("usable"), grid.nodes()).otherwise(F.array(F.lit(0)))).alias("node"),
-        )
-        .select(
-            "event_id",
-            "lat0",
-            "lon0",
-            "node",
-            F.when(F.col("usable"), F.col("t") - grid.travel_time(node, F.col("x"), F.col("y"))).alias("r"),
-        )
-    )
-    return expanded.groupBy("event_id", "lat0", "lon0", "node").agg(
-        F.count("r").alias("n"), F.sum("r").alias("s1"), F.sum(F.col("r") * F.col("r")).alias("s2")
+        F.when(ok, geo.east_km(F.col("station_longitude"), lat0, lon0)).alias("x"),
+        F.when(ok, geo.north_km(F.col("station_latitude"), lat0)).alias("y"),
+        F.when(ok, F.col("arrival_time") - F.col("ref_time")).alias("t"),
     )
 
 
 def grid_misfit(located: DataFrame, origin: str = "mean", grid: Grid = Grid()) -> DataFrame:
     """Origin shift and squared misfit per event and node, for events with a usable pick."""
     _check_origin(origin)
-    sums = node_sums(located, grid).where(F.col("n") > 0)
-    shift, misfit = _shift_and_misfit(F.col("n"), F.col("s1"), F.col("s2"), origin)
-    node = F.col("node")
-    return sums.select(
-        "event_id",
-        node.cast("int").alias("node"),
-        grid.gx(node).cast("int").alias("gx"),
-        grid.gy(node).cast("int").alias("gy"),
-        F.col("n").alias("n_picks"),
-        shift.alias("origin_shift"),
-        misfit.alias("misfit"),
-    )
-
-
-NODE_RADIX = 1 << 20  # larger than any grid's node count
-LONG_KEY_LIMIT = float(1 << 42)  # quantised misfits below this pack into a long with the node
-
-
-def misfit_key(misfit: Column) -> Column:
-    """The misfit in whole quanta, as a double, so that no size of misfit overflows."""
-    scaled = misfit * F.lit(MISFIT_QUANTUM) + F.lit(MISFIT_OFFSET)
-    return scaled - F.pmod(scaled, F.lit(1.0))
+    usable = search_picks(located).where("x is not null and y is not null and t is not null").drop("lat0", "lon0")
+    return gs.node_misfits(usable, *grid.positions(), grid.velocity, origin)
 
 
 def best_nodes(located: DataFrame, origin: str = "mean", grid: Grid = Grid()) -> DataFrame:
-    """Per event the node of least quantised misfit, ties to the lowest node, and its usable picks n.
-
-    (misfit key, node) is packed into one number, so that the winner is a plain min, which Spark
-    computes with a hash aggregate. Keys too large for a long are packed in a decimal; any long
-    one is less than those.
-    """
+    """Per event the node of least quantised misfit, ties to the lowest node, and its usable picks n."""
     _check_origin(origin)
-    sums = node_sums(located, grid)
-    key = misfit_key(_shift_and_misfit(F.col("n"), F.col("s1"), F.col("s2"), origin)[1])
-    small = key < F.lit(LONG_KEY_LIMIT)
-    packed_long = F.when(small, key.cast("long") * F.lit(NODE_RADIX) + F.col("node"))
-    packed_dec = F.when(~small, key.cast("decimal(30,0)").cast("decimal(38,0)") * F.lit(NODE_RADIX) + F.col("node"))
-    best = sums.groupBy("event_id", "lat0", "lon0").agg(
-        F.min(packed_long).alias("best_long"), F.min(packed_dec).alias("best_dec"), F.max("n").alias("n")
-    )
-    node = F.coalesce(F.pmod("best_long", F.lit(NODE_RADIX)), F.pmod("best_dec", F.lit(NODE_RADIX))).cast("int")
-    return best.select("event_id", "lat0", "lon0", node.alias("node"), "n")
+    return gs.best_nodes(search_picks(located), *grid.positions(), grid.velocity, origin)
 
 
 def locate_grid(located: DataFrame, origin: str = "mean", grid: Grid = Grid(), min_picks: int = 0) -> DataFrame:
@@ -270,35 +185,18 @@ def locate_custom(located: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame]
 
     `fn` receives one event's rows as a pandas DataFrame and returns rows of
     event_id, latitude, longitude and method in any column order; results are
-    matched by column name. Spark groups the rows by event and feeds them to
-    Python workers over Arrow.
+    matched by column name. Spark hands many events at a time to a Python worker.
     """
+    kinds = pa.schema([("event_id", pa.int64()), ("latitude", pa.float64()), ("longitude", pa.float64()), ("method", pa.int32())])
+    return apply_per_event(located, fn, kinds, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOCATION))
 
-    def by_name(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = fn(pdf)
-        return out[LOCATION_COLUMNS].astype(
-            {"event_id": "int64", "latitude": "float64", "longitude": "float64", "method": "int32"}
-        )
-
-    spark = located.sparkSession
-    ship_package(spark)
-    # Python work dominates here, so the groups are spread over a fixed number of
-    # partitions rather than the few that adaptive execution would merge them into.
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return located.repartition(parts, "event_id").groupBy("event_id").applyInPandas(by_name, LOCATION)
 
-
-def centroid_pandas(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Method 1 as a per-event pandas function (mean station position, nulls skipped).
+def mean_position(station_longitude: np.ndarray, station_latitude: np.ndarray) -> dict[str, float]:
+    """Method 1 as a function of one event's arrays (mean station position, nulls skipped).
     Returns longitude before latitude, as some user code does."""
-    return pd.DataFrame(
-        {
-            "event_id": [int(pdf["event_id"].iloc[0])],
-            "longitude": [pdf["station_longitude"].mean(skipna=True)],
-            "latitude": [pdf["station_latitude"].mean(skipna=True)],
-            "method": [1],
-        }
-    )
+    known = [v[v == v] for v in (station_longitude, station_latitude)]
+    mean = [v.sum() / len(v) if len(v) else None for v in known]
+    return {"longitude": mean[0], "latitude": mean[1]}
 
 
 def grid_search_pandas(pdf: pd.DataFrame, origin: str = "mean", grid: Grid = Grid()) -> pd.DataFrame:
@@ -328,8 +226,7 @@ def grid_search_pandas(pdf: pd.DataFrame, origin: str = "mean", grid: Grid = Gri
         s1 = r.sum(axis=1)
         s2 = (r * r).sum(axis=1)
         misfit = s2 - s1 * s1 / n if origin == "mean" else s2 + (n - 2) * s1 * s1
-        key = np.floor(misfit * MISFIT_QUANTUM + MISFIT_OFFSET)
-        best = int(np.argmin(key))  # first minimum, i.e. the lowest node
+        best = int(np.argmin(gs.quantised(misfit)))  # first minimum, i.e. the lowest node
     return pd.DataFrame(
         {
             "method": [2],
@@ -341,8 +238,9 @@ def grid_search_pandas(pdf: pd.DataFrame, origin: str = "mean", grid: Grid = Gri
 
 
 def locate_centroid_per_event(located: DataFrame) -> DataFrame:
-    """Method 1 through the per-event pandas path, to compare with the native aggregate."""
-    return locate_custom(located, centroid_pandas)
+    """Method 1 through a per-event user function, to compare with the native aggregate."""
+    found = summarise_per_event(located, ["station_longitude", "station_latitude"], mean_position, ["latitude", "longitude"])
+    return found.withColumn("method", F.lit(1).cast("int"))
 
 
 def locate(method: int, events: DataFrame, located: Callable[[], DataFrame], origin: str = "mean") -> DataFrame:
