@@ -148,6 +148,39 @@ def test_relocation_from_raw_folders(spark, odd, tmp_path):
     assert_rows_equal(spark_rows(got), spark_rows(want))
 
 
+def test_chosen_months_and_station_usage_from_raw_folders(spark, tmp_path):
+    # Archive files made up for the test: event 1 is repeated in February, event 3 lies in March.
+    doc = lambda k, lat, *codes: json.dumps({"Event_id": k, "Latitude": lat, "Longitude": 1, "Observations": [{"Station": c} for c in codes]})
+    for month, name, lines in [
+        ("19800101", "b.json", [doc(1, 10, "AA", "AA"), doc(2, 20, "AA", "bb"), "{"]),
+        ("19800201", "a.json", [doc(1, 11, "CC")]),
+        ("19800301", "a.json", [doc(3, 30, "AA")]),
+    ]:
+        (tmp_path / "archive" / month).mkdir(parents=True)
+        (tmp_path / "archive" / month / name).write_text("\n".join(lines) + "\n")
+        os.utime(tmp_path / "archive" / month / name, (0, 0))
+    (tmp_path / "stations.csv").write_text("AA,1.0,2.0,0.1\nBB,1.0,2.0,0.1\nCC,3.0,,\nAA,1.5,2.5,0.1\n")
+    job = lambda out, *months: {(r.event_id, r.latitude) for r in aj.relocate_archive_months(spark, str(tmp_path / "archive"), str(tmp_path / "stations.csv"), 0, str(tmp_path / out), *months).collect()}
+    assert job("one") == {(1, 10.0), (2, 20.0)}
+    assert job("two", 2, 2) == {(1, 11.0), (2, 20.0)}
+    assert job("all", 5, 12) == {(1, 11.0), (2, 20.0), (3, 30.0)}
+    with pytest.raises(FileExistsError):
+        job("one")
+    usage = aj.station_usage_archive_folder(spark, str(tmp_path / "archive"), str(tmp_path / "stations.csv"), str(tmp_path / "u"))
+    assert sorted(tuple(r) for r in usage.select("station", "station_longitude", "n_events").collect()) == [("AA", 1.0, 2), ("AA", 1.5, 2), ("CC", 3.0, 1)]
+    assert spark.read.parquet(str(tmp_path / "u" / "quarantine")).count() == 1
+    with pytest.raises(FileExistsError):
+        aj.station_usage_archive_folder(spark, str(tmp_path / "archive"), str(tmp_path / "stations.csv"), str(tmp_path / "u"))
+
+
+def test_of_equally_new_documents_the_greatest_path_counts(spark):
+    # Documents made up for the test; the smaller path has the greater text.
+    rows = [("archive/19800101/a.json", '{"Event_id": 1, "Type": "z"}'), ("archive/19800101/b.json", '{"Event_id": 1, "Type": "a"}')]
+    lines = spark.createDataFrame(rows, "path string, doc string").withColumn("written_at", F.lit("2020-01-01").cast("timestamp"))
+    assert [r.event_type for r in ar.dedupe_archive_events(lines).collect()] == ["a"]
+    assert [r.event_type for r in ar.dedupe_archive_events(ar.by_month(lines)).collect()] == ["z"]
+
+
 def test_archive_table_prunes_months(spark, odd, tmp_path):
     base = str(tmp_path / "t")
     aj.archive_to_table(spark, odd, out=base)

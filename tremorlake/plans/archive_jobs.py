@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.operators import augment as ag
-from tremorlake.plans import quality
+from tremorlake.operators import reports as rp
+from tremorlake.plans import dashboard, quality
 from tremorlake.plans import relocate as rl
 from tremorlake.schemas import EVENT_COLUMNS
 from tremorlake.session import fresh_dir
@@ -126,10 +127,36 @@ def relocate(spark: SparkSession, tables_dir: str, method: int = 2, out: str | N
     )
 
 
-def relocate_archive_folder(spark: SparkSession, archive: str, stations_csv: str, method: int, out: str) -> DataFrame:
-    """Relocate from raw files: a folder of monthly JSON Lines files and a headerless station CSV."""
+def relocate_archive_folder(spark: SparkSession, archive: str, stations_csv: str, method: int, out: str, months: list[str] | None = None) -> DataFrame:
+    """Relocate from raw files: a folder of monthly JSON Lines files and a headerless station CSV.
+
+    With `months`, only those month folders are listed and read.
+    """
     stations = typed_stations(read_stations_csv(spark, stations_csv))
-    return rl.relocate(ar.read_archive(spark, archive), stations, method, f"{out}/locations", f"{out}/quarantine")
+    lines = ar.by_month(ar.read_archive(spark, archive, months))
+    return rl.relocate(lines, stations, method, f"{out}/locations", f"{out}/quarantine")
+
+
+def relocate_archive_months(spark: SparkSession, archive: str, stations_csv: str, method: int, out: str, years: int = 1, months: int = 1) -> DataFrame:
+    """Relocate the first `months` months of each of the first `years` years of a raw archive, to try a method.
+
+    Other months play no part: they are not read, even if they repeat an event. A month without a
+    folder adds nothing.
+    """
+    return relocate_archive_folder(spark, archive, stations_csv, method, out, ar.archive_month_keys(years, months))
+
+
+def station_usage_archive_folder(spark: SparkSession, archive: str, stations_csv: str, out: str) -> DataFrame:
+    """How many events each listed station recorded, from a raw archive folder and a headerless station CSV.
+
+    Writes a new table `out`/station_usage and the unreadable documents to `out`/quarantine.
+    """
+    table = f"{out}/station_usage"
+    rl.refuse_existing(spark, table)
+    lines, stations = ar.by_month(ar.read_archive(spark, archive)), typed_stations(read_stations_csv(spark, stations_csv))
+    ar.quarantine_archive_docs(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    rp.station_usage(stations, rp.codes_event_counts(rl.archive_events(lines))).write.mode("errorifexists").parquet(table)
+    return spark.read.parquet(table)
 
 
 def relocate_all_methods(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -154,3 +181,24 @@ def relocate_with_station_delays(spark: SparkSession, tables_dir: str, rounds: i
     """Relocate the archive by grid search, corrected for stations that report late or early."""
     out = out or fresh_dir(spark, "station_delays")
     return quality.relocate_with_station_delays(archive_lines(spark, tables_dir), _stations(spark, tables_dir), out, rounds)
+
+
+def calibrate_wave_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well P wave speeds from 5 to 8 km/s explain the archive's arrivals."""
+    return quality.calibrate_wave_speed(archive_lines(spark, tables_dir), _stations(spark, tables_dir))
+
+
+def relocation_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each relocated event of the archive depends on a single arrival."""
+    return quality.relocation_stability(archive_lines(spark, tables_dir), _stations(spark, tables_dir))
+
+
+def relocate_with_depth(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Locate the archive's events in three dimensions, from P and S arrivals."""
+    base = out or fresh_dir(spark, "relocate_depth")
+    return rl.relocate_with_depth(archive_lines(spark, tables_dir), _stations(spark, tables_dir), f"{base}/locations", f"{base}/quarantine")
+
+
+def publish_dashboard(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Relocate the archive by all methods and prepare the data of every dashboard view."""
+    return dashboard.publish_dashboard(archive_lines(spark, tables_dir), _stations(spark, tables_dir), out or fresh_dir(spark, "dashboard"))

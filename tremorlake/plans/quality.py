@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions import geo
 from tremorlake.functions.medians import medians
+from tremorlake.operators import grid_search as gs
 from tremorlake.operators import locate as loc
 from tremorlake.operators import picks as pk
 from tremorlake.plans import relocate as rl
@@ -95,6 +96,42 @@ def relocate_with_station_delays(lines: DataFrame, stations: DataFrame, out: str
     return spark.read.parquet(f"{out}/locations")
 
 
+#: Wave speeds to compare, in km/s.
+SPEEDS = tuple(5 + k / 4 for k in range(13))
+#: Events need this many picks, so that three are left for three unknowns once one is left out.
+LEAST_PICKS = 4
+
+
+def usable_arrivals(lines: DataFrame, stations: DataFrame) -> DataFrame:
+    """The archive's usable P picks as rows (event_id, station, x, y, t)."""
+    located = pk.join_picks_stations(pk.explode_picks(rl.archive_events(lines)), stations)
+    picks = pk.project_local_km(pk.filter_p_picks(located)).toDF("event_id", "station", "x", "y", "t")
+    return picks.where("x is not null and y is not null and t is not null")
+
+
+def calibrate_wave_speed(lines: DataFrame, stations: DataFrame, speeds: tuple[float, ...] = SPEEDS) -> DataFrame:
+    """How well each P wave speed explains the archive, every event at its best grid node.
+
+    Returns speed, n_events, n_picks, rms (the root mean square residual in seconds) and best, which
+    marks the speed with the least rms, the lower of equal ones. Empty without usable picks.
+    """
+    picks = usable_arrivals(lines, stations).drop("station")
+    sums = gs.wave_speed_misfits(picks, *loc.Grid().positions(), list(speeds))
+    rows = sums.select("speed", "n_events", "n_picks", F.sqrt(F.col("misfit") / F.col("n_picks")).alias("rms"))
+    # One row per speed, so the window over all of them is small.
+    return rows.withColumn("best", F.row_number().over(Window.orderBy("rms", "speed")) == 1)
+
+
+def relocation_stability(lines: DataFrame, stations: DataFrame) -> DataFrame:
+    """How far each event's grid location moves when one of its arrivals is left out.
+
+    Returns event_id, n_picks, max_shift_km, mean_shift_km and the station whose pick moves the
+    location most, for events with at least LEAST_PICKS usable picks.
+    """
+    grid = loc.Grid()
+    return gs.shifts_without_each_pick(usable_arrivals(lines, stations), *grid.positions(), grid.velocity, LEAST_PICKS)
+
+
 # DuckDB statement for evaluate_methods over the archive_docs and station_csv tables.
 EVALUATED_METHODS_SQL = f"""
 WITH quake_catalog AS ({ar.DEDUPED_EVENTS_SQL}), {pk.LOCATED_PICKS_CTE.strip().removeprefix("WITH ")},
@@ -113,3 +150,36 @@ SELECT method, count(*) AS n_events, avg(rms) AS mean_rms, median(rms) AS median
        median(shift) AS median_shift_km, count(*) FILTER (best) AS n_best
 FROM compared GROUP BY method
 """
+
+_ARCHIVE_ARRIVALS_SQL = f"""
+WITH quake_catalog AS ({ar.DEDUPED_EVENTS_SQL}), {pk.LOCATED_PICKS_CTE.strip().removeprefix("WITH ")},
+arrivals AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id) AS pick, count(*) OVER (PARTITION BY event_id) AS n
+  FROM projected WHERE x_km IS NOT NULL AND y_km IS NOT NULL AND t_obs IS NOT NULL),
+nodes AS (SELECT range AS node, range % 21 - 10 AS gx, range // 21 - 10 AS gy FROM range(441))
+"""
+
+WAVE_SPEEDS_SQL = _ARCHIVE_ARRIVALS_SQL + """,
+fits AS (
+  SELECT speed, event_id, count(*) AS n, var_pop(t_obs - sqrt((gx - x_km) ** 2 + (gy - y_km) ** 2) / speed) * count(*) AS misfit
+  FROM arrivals, nodes, (SELECT 5 + range / 4 AS speed FROM range(13)) GROUP BY speed, event_id, node),
+speeds AS (
+  SELECT speed, count(*) AS n_events, sum(n) AS n_picks, sqrt(sum(misfit) / sum(n)) AS rms
+  FROM (SELECT speed, event_id, any_value(n) AS n, min(misfit) AS misfit FROM fits GROUP BY speed, event_id) GROUP BY speed)
+SELECT speed, n_events, CAST(n_picks AS BIGINT) AS n_picks, rms, row_number() OVER (ORDER BY rms, speed) = 1 AS best FROM speeds
+"""
+
+STABILITY_SQL = _ARCHIVE_ARRIVALS_SQL + """,
+fits AS (
+  SELECT p.event_id, left_out, node, gx, gy,
+         floor(var_pop(t_obs - sqrt((gx - x_km) ** 2 + (gy - y_km) ** 2) / 6) * count(*) * 1e6 + 0.499) AS misfit
+  FROM arrivals p, nodes, LATERAL (SELECT range AS left_out FROM range(p.n + 1)) WHERE n >= 4 AND left_out <> pick
+  GROUP BY p.event_id, left_out, node, gx, gy),
+best AS (SELECT event_id, left_out, arg_min([gx, gy], [misfit, node]) AS place FROM fits GROUP BY event_id, left_out),
+moved AS (
+  SELECT a.event_id, n, station, sqrt((b.place[1] - w.place[1]) ** 2 + (b.place[2] - w.place[2]) ** 2) AS shift
+  FROM arrivals a JOIN best b ON a.event_id = b.event_id AND a.pick = b.left_out JOIN best w ON a.event_id = w.event_id AND w.left_out = 0)
+SELECT event_id, any_value(n) AS n_picks, max(shift) AS max_shift_km, avg(shift) AS mean_shift_km,
+       first(station ORDER BY shift DESC, station) AS station
+FROM moved GROUP BY event_id
+"""

@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.functions import geo
+from tremorlake.operators import grid_search as gs
 from tremorlake.operators import locate as loc
 from tremorlake.operators import picks as pk
 from tremorlake.schemas import LOCATION_COLUMNS
@@ -51,6 +54,55 @@ def relocate(lines: DataFrame, stations: DataFrame, method: int, table: str, qua
     return spark.read.parquet(table)
 
 
+#: Depths of the search in three dimensions, in km.
+DEPTHS = tuple(range(0, 61, 3))
+DEFAULT_UNCERTAINTY = 0.3
+
+
+def arrivals_in_depth(events: DataFrame, stations: DataFrame) -> DataFrame:
+    """P and S picks with complete coordinates and times, as the search in three dimensions takes them."""
+    side = stations.select("station", "station_latitude", "station_longitude", "station_depth")
+    picks = pk.explode_picks(events).where(F.col("phase").isin("P", "S")).join(side, "station")
+    lat0, lon0 = F.col("latitude"), F.col("longitude")
+    rows = picks.select(
+        "event_id",
+        lat0.alias("lat0"),
+        lon0.alias("lon0"),
+        geo.east_km(F.col("station_longitude"), lat0, lon0).alias("x"),
+        geo.north_km(F.col("station_latitude"), lat0).alias("y"),
+        F.coalesce("station_depth", F.lit(0.0)).alias("z"),
+        (F.col("arrival_time") - F.col("ref_time")).alias("t"),
+        (F.col("phase") == "S").alias("is_s"),
+        F.when(F.col("uncertainty") > 0, F.col("uncertainty")).otherwise(DEFAULT_UNCERTAINTY).alias("uncertainty"),
+    )
+    return rows.where("x is not null and y is not null and t is not null")
+
+
+def relocate_with_depth(lines: DataFrame, stations: DataFrame, table: str, quarantine: str, least_picks: int = 4) -> DataFrame:
+    """Method 3: find each archive event's place and depth from P and S arrivals, weighted by their uncertainty.
+
+    Events with at least `least_picks` usable picks get a row: event_id, latitude, longitude, depth
+    (km), n_picks, rms (weighted, in seconds) and method. Writes a new table at `table`, and
+    unreadable lines to `quarantine`.
+    """
+    spark, grid, depths = lines.sparkSession, loc.Grid(), np.array(DEPTHS, float)
+    refuse_existing(spark, table)
+    ar.quarantine_archive_docs(lines).write.mode("overwrite").parquet(quarantine)
+    found = gs.best_nodes_in_depth(arrivals_in_depth(archive_events(lines), stations), *grid.positions(), depths, grid.velocity, least_picks)
+    node = F.col("node") % grid.n_nodes
+    located = found.select(
+        "event_id",
+        geo.lat_from_north(grid.gy(node).cast("double"), F.col("lat0")).alias("latitude"),
+        geo.lon_from_east(grid.gx(node).cast("double"), F.col("lat0"), F.col("lon0")).alias("longitude"),
+        F.get(F.array(*map(F.lit, depths.tolist())), F.floor(F.col("node") / grid.n_nodes).cast("int")).alias("depth"),
+        "n_picks",
+        "rms",
+        F.lit(3).cast("int").alias("method"),
+    )
+    located.write.mode("errorifexists").parquet(table)
+    return spark.read.parquet(table)
+
+
 def relocate_all_methods(lines: DataFrame, stations: DataFrame, tables: dict[int, str], quarantine: str | None = None, origin: str = "mean") -> DataFrame:
     """Relocate with methods 0, 1 and 2 in one run, one new table per method.
 
@@ -116,3 +168,23 @@ def relocated_sql(method: int) -> str:
 
 RELOCATED_SQL = relocated_sql(2)
 RELOCATED_ALL_METHODS_SQL = " UNION ALL ".join(f"SELECT * FROM ({relocated_sql(m)})" for m in (0, 1, 2))
+
+DEPTH_LOCATIONS_SQL = f"""
+WITH quake_catalog AS ({ar.DEDUPED_EVENTS_SQL}),
+picks AS (SELECT event_id, latitude, longitude, ref_time, unnest(picks) AS p FROM quake_catalog), {pk.TYPED_STATIONS_CTE},
+arrivals AS (
+  SELECT event_id, latitude, longitude, coalesce(station_depth, 0) AS z,
+         (station_longitude - longitude) * 111.1 * cos(radians(latitude)) AS x, (station_latitude - latitude) * 111.1 AS y,
+         p.arrival_time - ref_time AS t, CASE p.phase WHEN 'P' THEN 6 ELSE 6 / sqrt(3) END AS v,
+         1 / CASE WHEN p.uncertainty > 0 THEN p.uncertainty ELSE 0.3 END ** 2 AS w
+  FROM picks JOIN stations ON p.station = stations.station WHERE p.phase IN ('P', 'S')),
+fits AS (
+  SELECT event_id, node, any_value(latitude) AS lat0, any_value(longitude) AS lon0, count(*) AS n_picks, sum(w) AS total,
+         sum(w * r * r) - sum(w * r) ** 2 / sum(w) AS misfit
+  FROM (SELECT *, t - sqrt((node % 21 - 10 - x) ** 2 + (node % 441 // 21 - 10 - y) ** 2 + (3 * (node // 441) - z) ** 2) / v AS r
+        FROM arrivals, (SELECT range AS node FROM range(441 * 21)) WHERE x IS NOT NULL AND y IS NOT NULL AND t IS NOT NULL)
+  GROUP BY event_id, node HAVING count(*) >= 4)
+SELECT event_id, lat0 + (node % 441 // 21 - 10) / 111.1 AS latitude, lon0 + (node % 21 - 10) / (111.1 * cos(radians(lat0))) AS longitude,
+       CAST(3 * (node // 441) AS DOUBLE) AS depth, n_picks, sqrt(greatest(misfit, 0) / total) AS rms, CAST(3 AS INTEGER) AS method
+FROM fits QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY floor(misfit * 1e6 + 0.499), node) = 1
+"""

@@ -57,8 +57,14 @@ def _document(doc: Column, fields: str | T.StructType) -> Column:
 
 
 def event_id_of(doc: Column) -> Column:
-    """The id of a readable event document; null for any other text. Only the id is read."""
-    text = _document(doc, T.StructType([T.StructField("Event_id", T.StringType())]))["Event_id"]
+    """The id of a readable event document; null for any other text. Only the id is read.
+
+    Spark's quick lookups forgive single quotes and control characters, which no readable
+    document has outside its texts, so documents that hold any are parsed by the declared rules.
+    """
+    strict = _document(doc, T.StructType([T.StructField("Event_id", T.StringType())]))["Event_id"]
+    alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    text = F.when(doc.contains("'") | doc.rlike(r"[\x00-\x1f]"), strict).when(alone, F.get_json_object(doc, "$.Event_id"))
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long"))
 
 
@@ -106,16 +112,20 @@ def quarantine_archive_docs(lines: DataFrame) -> DataFrame:
 
 
 def dedupe_archive_events(lines: DataFrame) -> DataFrame:
-    """One typed event per id: latest written_at, then greatest month folder, then greatest doc text.
+    """One typed event per id: latest written_at, then greatest path, then greatest doc text.
 
     Lines are chosen by their id alone and only the chosen ones are parsed. A max over the
     version and text keeps one candidate per id and partition before the shuffle, so an id
-    repeated across many lines or files costs one row per partition.
+    repeated across many lines or files costs one row per partition. Unreadable lines compete
+    as one more id, whose winner is no event; so each line's id is looked up only once.
     """
-    ids = lines.withColumn("_id", event_id_of(F.col("doc"))).where(F.col("_id").isNotNull())
-    folder = F.regexp_replace("path", "[^/]*$", "")
-    best = ids.groupBy("_id").agg(F.max(F.struct("written_at", folder.alias("folder"), "doc", "path")).alias("w"))
-    return typed_events(best.select("w.*"))
+    best = lines.groupBy(event_id_of(F.col("doc")).alias("_id")).agg(F.max(F.struct("written_at", "path", "doc")).alias("w"))
+    return scan_events_json(best.select("w.*"))
+
+
+def by_month(lines: DataFrame) -> DataFrame:
+    """Lines with their month folder as path, for archives whose file names have no say in which document counts."""
+    return lines.withColumn("path", F.regexp_replace("path", "[^/]*$", ""))
 
 
 def scan_archive_months(lines: DataFrame, years: int = 1, months: int = 1) -> DataFrame:
