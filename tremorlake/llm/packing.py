@@ -27,6 +27,7 @@ from tremorlake.session import cut_lineage, ship_package
 
 END_ID = 1
 WORKERS_PER_POOL = 16
+CHUNK_BYTES = 1 << 18
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -86,7 +87,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, slack: int = 16, token
         store, task, sequences = word_ids(path), TaskContext.get().partitionId() << 32, 0
         cuts = [cut_lengths(n, capacity, slack) for n in range(capacity)]
         waiting: dict[int, list[tuple]] = defaultdict(list)
-        for rows in text_chunks(batches):
+        for rows in text_chunks(batches, size=CHUNK_BYTES):
             done: list[tuple] = []
             ids, at = store.encode(split_words(rows["text"]))
             for k, doc in enumerate(rows["doc_id"].to_pylist()):

@@ -72,6 +72,34 @@ class IdLists:
         return self.ids[np.arange(total[-1]) + np.repeat(begins - total[:-1], np.diff(total))], total
 
 
+class NamedLists(IdLists):
+    """The same by 64-bit name, which are kept sorted in an array: a dictionary takes ten times the room."""
+
+    def __init__(self):
+        super().__init__()
+        self.names, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def __len__(self) -> int:
+        return len(self.names)
+
+    def missing(self, names: np.ndarray) -> np.ndarray:
+        """Positions of the names that have no list yet."""
+        at = np.searchsorted(self.names, names)
+        known = at < len(self.names)
+        known[known] = self.names[at[known]] == names[known]
+        return np.flatnonzero(~known)
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        order = np.argsort(keys)
+        at = np.searchsorted(self.names, keys[order])
+        self.places = np.insert(self.places, at, len(self.names) + order)
+        self.names = np.insert(self.names, at, keys[order])
+        super().add([], ids, counts)
+
+    def entries(self, keys: np.ndarray) -> np.ndarray:
+        return self.places[np.searchsorted(self.names, keys)]
+
+
 class WordIds:
     """Token ids by word. The store is emptied when it holds MAX_WORDS words, so its memory is bounded.
 
@@ -92,7 +120,7 @@ class WordIds:
         self.clear()
 
     def clear(self) -> None:
-        self.words, self.pieces = IdLists(), IdLists()
+        self.words, self.pieces = NamedLists(), IdLists()
 
     def plain(self, texts: list[str]) -> list[bool]:
         """Which words are plain and hold no special token."""
@@ -118,23 +146,23 @@ class WordIds:
         found = self.library.encode(texts, is_pretokenized=True, add_special_tokens=False)
         return np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(texts))
 
-    def learn(self, names: list[int], texts: list[str]) -> None:
+    def learn(self, names: np.ndarray, texts: list[str]) -> None:
         plain = self.plain(texts)
         for kind, encode in ((True, self.encode_plain), (False, self.encode_each)):
             chosen = [k for k, p in enumerate(plain) if p == kind]
             if chosen:
-                self.words.add([names[k] for k in chosen], *encode([texts[k] for k in chosen]))
+                self.words.add(names[chosen], *encode([texts[k] for k in chosen]))
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids start (one more entry for the end)."""
         names, one, entry = distinct_words(words)
-        if max(len(self.words.entry) + len(names), len(self.pieces.entry)) > MAX_WORDS:
+        if max(len(self.words) + len(names), len(self.pieces.entry)) > MAX_WORDS:
             self.clear()
-        keys, known = names.tolist(), self.words.entry
-        new = [k for k, x in enumerate(keys) if x not in known]
-        raw = words.data.tobytes()
-        self.learn([keys[k] for k in new], [raw[a:b].decode() for a, b in zip(words.starts[one[new]].tolist(), words.ends[one[new]].tolist())] if new else [])
-        ids, at = self.words.take(self.words.entries(keys)[entry])
+        new = self.words.missing(names)
+        if len(new):
+            raw = words.data.tobytes()
+            self.learn(names[new], [raw[a:b].decode() for a, b in zip(words.starts[one[new]].tolist(), words.ends[one[new]].tolist())])
+        ids, at = self.words.take(self.words.entries(names)[entry])
         return ids, at[words.first]
 
 
