@@ -4,6 +4,7 @@ import numpy as np
 
 from corpus_fixtures import WORD, documents, made_up, no_documents, texts
 
+from tremorlake.llm import groups
 from tremorlake.llm.fingerprints import similar_texts
 from tremorlake.llm.groups import components
 from tremorlake.llm.near_duplicates import LANES, TOKENS, chosen_paths, least_lanes, near_duplicates
@@ -48,13 +49,27 @@ def test_groups_larger_than_a_node(documents, texts):
     assert found(near_duplicates(documents, node_size=3)) == linked_components(texts, 85)
 
 
+def test_work_on_a_chain_grows_with_its_length(spark, monkeypatch):
+    # Made-up texts, each like the next but not like the one after that.
+    compared, totals = [], []
+    run = groups.map_groups
+    monkeypatch.setattr(groups, "map_groups", lambda df, *rest: compared.append(df.count()) or run(df, *rest))
+    for n in (150, 300):
+        compared.clear()
+        rows = [(k, " ".join(f"w{j}" for j in range(10 * k, 10 * k + 160))) for k in range(n)]
+        found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), node_size=20).collect()
+        assert {r.component_id for r in found} == {0}
+        totals.append(sum(compared))
+    assert totals[1] < 2.5 * totals[0]
+
+
 def test_pairs_at_the_threshold_meet_in_large_nodes(spark):
     # Made-up tokens: documents 2k and 2k + 1 agree in each token with a chance of 0.8.
     draw = np.random.default_rng(3)
     one, other = draw.integers(0, 1 << 62, (2, 10_000, TOKENS))
     both = np.stack([one, np.where(draw.random(one.shape) < 0.8, one, other)], axis=1).reshape(-1, TOKENS)
-    sets = spark.createDataFrame(list(enumerate(both.tolist())), "doc_id long, tokens array<long>")
-    met = chosen_paths(sets, node_size=1).selectExpr("grp", "id div 2 as pair").groupBy("grp", "pair").count().where("count > 1")
+    sets = spark.createDataFrame(list(enumerate(both.tolist())), "doc_id long, tokens array<long>").selectExpr("*", "0L as bits")
+    met = chosen_paths(sets, node_size=1, alike=-1).selectExpr("grp", "id div 2 as pair").groupBy("grp", "pair").count().where("count > 1")
     assert met.select("pair").distinct().count() == 10_000
 
 

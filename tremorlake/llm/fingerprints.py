@@ -97,5 +97,7 @@ def similar_texts(docs: DataFrame, percent: int = 80) -> DataFrame:
     likely = components(banded.join(heads, "band").select(F.col("doc_id").alias("id"), "root"))
     members = likely.unionByName(likely.select(F.col("root").alias("id"), "root").distinct())
     texts = members.select("id", F.col("root").alias("grp")).join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
-    classes = components(link_groups(texts, compare_sets(percent), NODE_SIZE)).withColumnRenamed("id", "doc_id")
+    # A long chain of similar texts is verified band by band.
+    bands = banded.select(F.col("band").alias("grp"), F.col("doc_id").alias("id"))
+    classes = components(link_groups(texts, compare_sets(percent), NODE_SIZE, bands)).withColumnRenamed("id", "doc_id")
     return prints.select("doc_id").join(classes, "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tremorlake.session import cut_lineage
 
+BROADCAST_ROWS = 500_000
+
 
 def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table, np.ndarray], pa.RecordBatch], schema: str, order: tuple[str, ...] = ()) -> DataFrame:
     """Apply `function` to whole groups of rows that agree in the long columns `keys`, sorted by `order`.
@@ -60,15 +62,23 @@ def local_roots(linked: np.ndarray) -> np.ndarray:
     return root
 
 
-def link_groups(members: DataFrame, compare: Callable[[pa.Table, np.ndarray], pa.RecordBatch], limit: int) -> DataFrame:
-    """Links that connect all members of each group that `compare` connects, as rows (id, root).
+def small_side(df: DataFrame, rows: int) -> DataFrame:
+    """The side of a join that has `rows` narrow rows: sent to all executors only if they are few."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
+def link_groups(members: DataFrame, compare: Callable[[pa.Table, np.ndarray], pa.RecordBatch], limit: int, finer: DataFrame | None = None) -> DataFrame:
+    """Links that connect all members of each group that `compare` connects, as rows (id, root, place).
 
     `members` has the long columns grp and id and whatever `compare` reads. `compare` gets sorted
     groups (see map_groups) of a few times `limit` rows at most, links all pairs in each, and
     returns for every row the smallest id of its connected part. A larger group is dealt out
     over blocks, with its smallest id in all of them. What a block does not connect to that id
     is then compared with every block, so that no link is missed and rows that are already
-    connected are never paired with each other.
+    connected are never paired with each other. Rows of one place were linked in one comparison.
+
+    `finer` has groups (grp, id) in which all that may be linked meets, for groups of which more than
+    `limit` rows are left unconnected, such as long chains. Each id must then be in one group only.
     """
     schema = "grp long, block long, part long, id long, root long"
     place = ["grp", "block", "part"]
@@ -76,10 +86,11 @@ def link_groups(members: DataFrame, compare: Callable[[pa.Table, np.ndarray], pa
     sizes = members.groupBy("grp").agg(F.count("*").alias("size"), F.min("id").alias("hub")).where("size > 1")
     sized = cut_lineage(members.join(sizes, "grp"))
     columns = lambda df: df.select(*place, "id", *other)
+    result = lambda df: df.where("id <> root").select("id", "root", F.xxhash64(*place, "root").alias("place"))
     small = map_groups(columns(sized.where(F.col("size") <= limit).withColumns({"block": F.lit(0).cast("long"), "part": F.lit(0).cast("long")})), place, compare, schema)
     large = sized.where(F.col("size") > limit)
     if large.isEmpty():
-        return small.select("id", "root").where("id <> root")
+        return result(small)
     blocks = F.ceil(F.col("size") / limit)
     dealt = large.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("id"), blocks), "part": F.lit(0).cast("long")})
     hubs = dealt.where("id = hub").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -87,11 +98,19 @@ def link_groups(members: DataFrame, compare: Callable[[pa.Table, np.ndarray], pa
     # The hub has the group's smallest id, so it is the root of all that is connected to it.
     apart = dealt.join(first.select("grp", "id", "root"), ["grp", "id"]).where("root <> hub").drop("root")
     parts = apart.groupBy("grp").agg(F.ceil(F.count("*") / limit).alias("parts"))
+    found, met = small.unionByName(first), None
+    if finer is not None:
+        parts = cut_lineage(parts)
+        loose = parts.where("parts > 1").select("grp")
+        if not loose.isEmpty():
+            met = link_groups(finer.join(dealt.join(loose, "grp").select("id", *other), "id"), compare, limit)
+            parts = parts.where("parts = 1")
     apart = apart.join(parts, "grp").withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), "parts"))
     asked = apart.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     facing = dealt.join(parts, "grp").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     second = map_groups(columns(facing.unionByName(asked)).dropDuplicates([*place, "id"]), place, compare, schema)
-    return small.unionByName(first).unionByName(second).select("id", "root").where("id <> root")
+    found = result(found.unionByName(second))
+    return found if met is None else found.unionByName(met)
 
 
 def components(links: DataFrame) -> DataFrame:

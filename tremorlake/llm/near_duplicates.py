@@ -3,9 +3,9 @@
 Each document is a set of five-word shingles. Independent trees branch the documents by
 selected minwise tokens (the shingle that comes first under a random order), so documents
 that share much of their sets meet in a node of some tree with high probability. A node
-with few documents is compared exhaustively; a larger one is branched again. Comparison in
-the nodes uses short sketches and only groups documents that may be linked. Every group is
-then confirmed on the full shingle sets.
+with few documents is compared exhaustively; a larger one is branched again, unless most of its
+documents are like its first one. Comparison in the nodes uses short sketches and only groups
+documents that may be linked. Every group is then confirmed on the full shingle sets.
 
 Each tree has minwise tokens of its own for every level. For a pair at the lowest threshold,
 0.80, the chance to meet in none of the ten trees is one in ten million if its nodes are small
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.groups import components, link_groups, local_roots
+from tremorlake.llm.groups import components, link_groups, local_roots, small_side
 from tremorlake.llm.words import mixed, shingles, signed, split_words, text_chunks, word_hashes
 from tremorlake.session import cut_lineage, ship_package
 
@@ -34,6 +34,8 @@ DEPTH = 3
 TREE_TOKENS = 1 + BRANCHES * DEPTH
 TOKENS = TREES * TREE_TOKENS
 LANES = 64
+# Unlike documents differ in about 32 of 64 bits, those with a similarity of 0.8 in about 6.
+ALIKE_BITS = 18
 NODE_SIZE = 500
 _random = np.random.default_rng(85)
 _TOKEN_ORDERS = _random.integers(0, 1 << 63, (TOKENS, 2), dtype=np.uint64) | np.uint64(1)
@@ -53,7 +55,7 @@ def distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def set_summaries(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_name (equal for equal sets), minwise tokens and a sketch."""
+    """Per document: doc_id, n_shingles, set_name (equal for equal sets), minwise tokens, a sketch, and a bit of each of its lanes."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_chunks(batches):
@@ -72,34 +74,43 @@ def set_summaries(docs: DataFrame) -> DataFrame:
                     sketch[full, k] = mixed(np.minimum.reduceat(short * a + b, heads).astype(np.uint64)) & np.uint64(255)
             raw = lambda x: pa.array([row.tobytes() for row in x], pa.binary())
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * TOKENS, pa.int32()), pa.array(signed(tokens.ravel())))
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(sizes), raw(names), lists, raw(sketch)], ["doc_id", "n_shingles", "set_name", "tokens", "sketch"])
+            bits = pa.array(np.packbits(sketch & np.uint8(1), axis=1).view(np.int64).ravel())
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(sizes), raw(names), lists, raw(sketch), bits], ["doc_id", "n_shingles", "set_name", "tokens", "sketch", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, set_name binary, tokens array<long>, sketch binary")
+    return docs.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, set_name binary, tokens array<long>, sketch binary, bits long")
 
 
-def chosen_paths(sets: DataFrame, node_size: int = NODE_SIZE) -> DataFrame:
+def chosen_paths(sets: DataFrame, node_size: int = NODE_SIZE, alike: int = ALIKE_BITS) -> DataFrame:
     """Nodes of all trees that hold several documents, as rows (grp, id).
 
     Nodes of more than `node_size` documents are branched by BRANCHES further tokens, DEPTH
-    times; what is still larger consists of documents alike in all tokens tried. Tree t has the
-    tokens from t * TREE_TOKENS on: one for its first nodes, then BRANCHES for each level.
+    times, if more than `node_size` of them differ from the node's first document in more than
+    `alike` of their sketches' LANES bits. The others are groups of copies, which need no branching.
+    Tree t has the tokens from t * TREE_TOKENS on: one for its first nodes, then BRANCHES for each level.
     """
     tokens = sets.select(F.col("doc_id").alias("id"), "tokens")
     first = F.explode(F.array([F.lit(t * TREE_TOKENS) for t in range(TREES)])).alias("tree")
-    rows = tokens.select("id", "tokens", first).select(F.xxhash64("tree", F.get("tokens", F.col("tree"))).alias("grp"), "id", "tree")
+    rows = sets.select(F.col("doc_id").alias("id"), "tokens", "bits", first).select(F.xxhash64("tree", F.get("tokens", F.col("tree"))).alias("grp"), "id", "tree", "bits")
     nodes = None
     for level in range(DEPTH + 1):
-        sizes = rows.groupBy("grp").agg(F.count("*").alias("size")).where("size > 1")
+        sizes = rows.groupBy("grp").agg(F.count("*").alias("size"), F.min("id").alias("hub")).where("size > 1")
         shared = cut_lineage(rows.join(sizes, "grp"))
         large = shared.where(F.col("size") > node_size)
-        last = level == DEPTH or large.isEmpty()
-        kept = (shared if last else shared.where(F.col("size") <= node_size)).select("grp", "id")
+        firsts = large.where("id = hub").select("grp", F.col("bits").alias("first_bits"))
+        count = 0 if level == DEPTH else firsts.count()
+        if count:
+            far = large.join(small_side(firsts, count), "grp").where(F.bit_count(F.col("bits").bitwiseXOR(F.col("first_bits"))) > alike)
+            branching = cut_lineage(far.groupBy("grp").agg(F.count("*").alias("far")).where(F.col("far") > node_size).select("grp"))
+            count = branching.count()
+        if not count:
+            kept = shared.select("grp", "id")
+            return kept if nodes is None else nodes.unionByName(kept)
+        branching = small_side(branching, count)
+        kept = shared.join(branching, "grp", "left_anti").select("grp", "id")
         nodes = kept if nodes is None else nodes.unionByName(kept)
-        if last:
-            return nodes
         further = F.explode(F.array([F.col("tree") + 1 + level * BRANCHES + k for k in range(BRANCHES)]))
-        branches = large.join(tokens, "id").withColumn("token", further)
-        rows = branches.select(F.xxhash64("grp", "token", F.get("tokens", F.col("token"))).alias("grp"), "id", "tree")
+        branches = large.join(branching, "grp").join(tokens, "id").withColumn("token", further)
+        rows = branches.select(F.xxhash64("grp", "token", F.get("tokens", F.col("token"))).alias("grp"), "id", "tree", "bits")
 
 
 def _parts(table: pa.Table, at: np.ndarray, linked) -> pa.RecordBatch:
@@ -189,11 +200,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, node_size: int = NODE_SI
     copies = sets.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_id").alias("copy_of"))
     distinct = sets.join(copies.select(F.col("copy_of").alias("doc_id")), "doc_id", "left_semi")
     nodes = chosen_paths(distinct, node_size).join(distinct.select(F.col("doc_id").alias("id"), "sketch"), "id")
-    likely = components(link_groups(nodes, compare_sketches(least_lanes(percent)), node_size))
+    links = cut_lineage(link_groups(nodes, compare_sketches(least_lanes(percent)), node_size))
+    likely = components(links)
     roots = likely.select("root").distinct().select(F.col("root").alias("id"), "root")
     members = likely.unionByName(roots).select(F.col("root").alias("grp"), "id")
     texts = docs.select(F.col("doc_id").alias("id"), "text")
-    confirmed = components(link_groups(members.join(texts, "id"), compare_sets(percent), node_size))
+    # A long chain of similar documents is confirmed where its links were found, not as a whole.
+    places = links.select(F.col("place").alias("grp"), "id").unionByName(links.select(F.col("place").alias("grp"), F.col("root").alias("id")).distinct())
+    confirmed = components(link_groups(members.join(texts, "id"), compare_sets(percent), node_size, places))
     copies = copies.join(confirmed.select(F.col("id").alias("copy_of"), "root"), "copy_of", "left")
     found = sets.select("doc_id", "n_shingles", "set_name").join(copies, "set_name", "left")
     component = F.coalesce("root", "copy_of", "doc_id")
