@@ -90,16 +90,17 @@ def chosen_paths(sets: DataFrame, node_size: int = NODE_SIZE, alike: int = ALIKE
     """
     tokens = sets.select(F.col("doc_id").alias("id"), "tokens")
     first = F.explode(F.array([F.lit(t * TREE_TOKENS) for t in range(TREES)])).alias("tree")
-    rows = sets.select(F.col("doc_id").alias("id"), "tokens", "bits", first).select(F.xxhash64("tree", F.get("tokens", F.col("tree"))).alias("grp"), "id", "tree", "bits")
+    bits = sets.select(F.col("doc_id").alias("id"), "bits")
+    rows = tokens.select("id", "tokens", first).select(F.xxhash64("tree", F.get("tokens", F.col("tree"))).alias("grp"), "id", "tree")
     nodes = None
     for level in range(DEPTH + 1):
-        sizes = rows.groupBy("grp").agg(F.count("*").alias("size"), F.min("id").alias("hub")).where("size > 1")
+        sizes = rows.groupBy("grp").agg(F.count("*").alias("size")).where("size > 1")
         shared = cut_lineage(rows.join(sizes, "grp"))
         large = shared.where(F.col("size") > node_size)
-        firsts = large.where("id = hub").select("grp", F.col("bits").alias("first_bits"))
+        firsts = large.groupBy("grp").agg(F.min("id").alias("id")).join(bits.withColumnRenamed("bits", "first_bits"), "id").drop("id")
         count = 0 if level == DEPTH else firsts.count()
         if count:
-            far = large.join(small_side(firsts, count), "grp").where(F.bit_count(F.col("bits").bitwiseXOR(F.col("first_bits"))) > alike)
+            far = large.select("grp", "id").join(bits, "id").join(small_side(firsts, count), "grp").where(F.bit_count(F.col("bits").bitwiseXOR(F.col("first_bits"))) > alike)
             branching = cut_lineage(far.groupBy("grp").agg(F.count("*").alias("far")).where(F.col("far") > node_size).select("grp"))
             count = branching.count()
         if not count:
@@ -110,7 +111,7 @@ def chosen_paths(sets: DataFrame, node_size: int = NODE_SIZE, alike: int = ALIKE
         nodes = kept if nodes is None else nodes.unionByName(kept)
         further = F.explode(F.array([F.col("tree") + 1 + level * BRANCHES + k for k in range(BRANCHES)]))
         branches = large.join(branching, "grp").join(tokens, "id").withColumn("token", further)
-        rows = branches.select(F.xxhash64("grp", "token", F.get("tokens", F.col("token"))).alias("grp"), "id", "tree", "bits")
+        rows = branches.select(F.xxhash64("grp", "token", F.get("tokens", F.col("token"))).alias("grp"), "id", "tree")
 
 
 def _parts(table: pa.Table, at: np.ndarray, linked) -> pa.RecordBatch:
@@ -200,7 +201,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, node_size: int = NODE_SI
     copies = sets.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_id").alias("copy_of"))
     distinct = sets.join(copies.select(F.col("copy_of").alias("doc_id")), "doc_id", "left_semi")
     nodes = chosen_paths(distinct, node_size).join(distinct.select(F.col("doc_id").alias("id"), "sketch"), "id")
-    links = cut_lineage(link_groups(nodes, compare_sketches(least_lanes(percent)), node_size))
+    links = link_groups(nodes, compare_sketches(least_lanes(percent)), node_size)
     likely = components(links)
     roots = likely.select("root").distinct().select(F.col("root").alias("id"), "root")
     members = likely.unionByName(roots).select(F.col("root").alias("grp"), "id")
