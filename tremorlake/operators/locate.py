@@ -23,7 +23,7 @@ from tremorlake.functions import geo
 from tremorlake.operators import grid_search as gs
 from tremorlake.operators.event_batches import apply_per_event, summarise_per_event
 from tremorlake.operators.picks import filter_p_picks, project_local_km, usable_pick
-from tremorlake.schemas import LOCATION, LOCATION_COLUMNS
+from tremorlake.schemas import LOCATION
 
 # Grid defaults: +-10 km in 1 km steps (21 x 21 = 441 nodes), uniform 6 km/s.
 HALF_WIDTH_KM = 10

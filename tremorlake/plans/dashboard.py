@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions import calendar as cal
 from tremorlake.operators import picks as pk
 from tremorlake.operators import reports as rp
 from tremorlake.plans import relocate as rl
