@@ -32,7 +32,7 @@ def without_repeated_lines(texts):
             forms = [words] * (len(words) >= 8) + [b" ".join(words).decode()] * (0 < len(words) <= 8)
             near = False
             for form in forms:
-                variants = [form[:i] + form[i + 1 :] for i in range(len(form))] if len(form) > 1 else []
+                variants = [form[:i] + form[i + 1 :] for i in range(len(form))] if len(form) >= 8 else []
                 near |= form in whole or form in shorter or any(v in whole or (i, len(form)) in shorter.get(v, ()) for i, v in enumerate(variants))
                 whole.add(form)
                 for i, v in enumerate(variants):
@@ -67,6 +67,12 @@ def test_one_word_may_differ_but_not_two(made_up, no_documents):
     assert remove_repeated_lines(no_documents).count() == 0
 
 
+def test_very_short_lines_must_be_equal(made_up):
+    rows = ["St.\nEs.\n12", "It.\nSt.\n13", "Page 10\nPage 100", "Page 11\nPage 101", "z" * 50_000, "z" * 50_001]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(made_up(*rows)).collect()}
+    assert got == {0: rows[0], 1: "It.\n13", 2: "Page 10", 3: "Page 11", 4: rows[4], 5: ""}
+
+
 def test_short_lines_and_lines_without_blanks(made_up):
     rows = ["Yes.\nAll rights reserved.\n今日は天気がいいので散歩に行きます。", "All rights reserved!\nYes.\nNo.", "今日は天気がよいので散歩に行きます。\n今日は天気が悪いので家にいます。", "a\nb\na"]
     rows += ["one two three four five six seven", "one two three four five six sev en", "one two three four five six seven eight"]

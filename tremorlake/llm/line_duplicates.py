@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 from tremorlake.llm.words import character_hashes, range_hashes, signed, split_words, text_bytes, text_chunks, word_hashes
 from tremorlake.session import cut_lineage, ship_package
 
-WORDS_OF_LONG_LINE = 8
+#: One edit counts as a near copy only among at least this many units, be they words or characters.
+UNITS_PER_EDIT = 8
 HALVES = ("half0", "half1", "half2", "half3")
 
 
 def split_lines(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
     """All lines with words, without repeats in one text: their units, text, number and name.
 
-    Lines of WORDS_OF_LONG_LINE words are listed twice, by words and by characters, as their
+    Lines of UNITS_PER_EDIT words are listed twice, by words and by characters, as their
     near copies may be longer or shorter.
     """
     words = split_words(rows["text"])
@@ -41,7 +42,7 @@ def split_lines(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
     opens[1:] = (number[1:] != number[:-1]) | (text[1:] != text[:-1])
     start = np.flatnonzero(opens)
     end = np.append(start[1:], len(names))[: len(start)]
-    long, short = np.flatnonzero(end - start >= WORDS_OF_LONG_LINE), np.flatnonzero(end - start <= WORDS_OF_LONG_LINE)
+    long, short = np.flatnonzero(end - start >= UNITS_PER_EDIT), np.flatnonzero(end - start <= UNITS_PER_EDIT)
     characters, at = character_hashes(words, start[short], end[short])
     at += len(names)
     names, opening = np.concatenate([names, characters]), start[np.concatenate([long, short])]
@@ -63,9 +64,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove every line that an earlier line equals, or equals but for one word or character.
 
     Earlier means in a document with a smaller doc_id, or before in the same one. Between lines
-    that both have WORDS_OF_LONG_LINE words or more, one word may be replaced, missing or added.
-    If either has fewer, as most lines in scripts without blanks do, one character may; lines
-    of a single character must be equal, as they would have nothing else in common. Blanks
+    that both have UNITS_PER_EDIT words or more, one word may be replaced, missing or added.
+    If either has fewer, as most lines in scripts without blanks do, one character may, provided
+    that the longer line has UNITS_PER_EDIT characters; shorter ones must be equal. Blanks
     around words make no difference, and lines without words always stay. Returns one row per
     document: doc_id, n_lines, n_removed and text, the lines that stay. A null text stays null
     and has no lines. doc_id must be unique; a document without one loses nothing. Other
@@ -98,7 +99,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
                 steps = np.cumprod(np.full(n, 0x9E3779B97F4A7C15, np.uint64))
                 before = np.concatenate([[np.uint64(0)], np.cumsum(own * steps, dtype=np.uint64)])
                 shifted = np.concatenate([[np.uint64(0)], np.cumsum(own[1:] * steps[:-1], dtype=np.uint64)])
-                made = np.concatenate([before[-1:], before[:-1] + shifted[-1] - shifted])[: n + 1 if n > 1 else 1]
+                made = np.concatenate([before[-1:], before[:-1] + shifted[-1] - shifted])[: n + 1 if n >= UNITS_PER_EDIT else 1]
                 keys.append(made)
                 places.append(np.arange(len(made)) - 1)
                 owner.append(np.full(len(made), k))
