@@ -1,6 +1,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_fixtures import documents, no_documents, texts
@@ -8,7 +9,7 @@ from corpus_fixtures import documents, no_documents, texts
 from tremorlake.llm.chat import repair_conversations
 from tremorlake.llm.mixing import capped_targets, mix_sources, route
 from tremorlake.llm.neighbours import nearest_neighbours
-from tremorlake.llm.toxicity import drop_toxic, score_toxicity
+from tremorlake.llm.toxicity import drop_toxic, fit, score_toxicity
 
 
 def test_held_out_toxicity(spark):
@@ -32,6 +33,15 @@ def test_held_out_toxicity(spark):
     assert score_toxicity(data.drop("toxic"), labels.limit(0)).count() == 602
 
 
+def test_words_of_clean_texts_lower_the_score():
+    # Made-up sentences; "grumbletoad" stands for an insult and "lullaby" for a kind word.
+    plain = [f"number {k * 7919 % 1000} of many" for k in range(300)]
+    toxic = np.arange(300) % 3 == 0
+    model = fit(pa.table({"text": [t + (" grumbletoad" if bad else " lullaby") for t, bad in zip(plain, toxic)]}), toxic)
+    kind, neutral, rude = model.scores(pa.array(["many lullaby", "many", "many grumbletoad"]))
+    assert kind < neutral < rude and kind < 0.5 < rude
+
+
 def test_targets_stop_at_three_times_the_size():
     assert capped_targets(100, [90, 10], [1, 3]) == pytest.approx([70, 30])
     assert capped_targets(0, [0, 0], [1, 2]) == [0, 0]

@@ -24,10 +24,8 @@ BITS = 20
 FOLDS = 5
 #: Labelled texts per class that the model is fitted on, at most.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 3000
-
-
-#: N-grams count if their log-count ratio is at least this much in favour of toxic texts.
-LEAST_RATIO = 1.5
+#: N-grams count, for either class, if their log-count ratio is this many standard errors from zero.
+LEAST_ERRORS = 3
 
 
 class Model(NamedTuple):
@@ -84,8 +82,9 @@ def fit(texts: pa.Table, toxic: np.ndarray, steps: int = 60, ridge: float = 10.0
     for found, kind in zip(features(), toxic.astype(int)):
         counts[kind, found] += 1
     ratio = np.log((counts[1] + 1) / (n_toxic + 2)) - np.log((counts[0] + 1) / (n_clean + 2))
+    spread = np.sqrt((1 / (counts + 1)).sum(axis=0))
     # N-grams of hardly any texts tell nothing.
-    ratio[(counts.sum(axis=0) < min(5, n_toxic)) | (ratio < LEAST_RATIO)] = 0
+    ratio[(counts.sum(axis=0) < min(5, n_toxic)) | (np.abs(ratio) < LEAST_ERRORS * spread)] = 0
     used = [f[ratio[f] != 0] for f in features()]
     row = np.repeat(np.arange(len(used)), [len(f) for f in used])
     kept, column = np.unique(np.concatenate(used), return_inverse=True)
