@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -41,6 +42,18 @@ def test_every_prefix_has_its_own_count(library):
     assert PrefixCounts(tokenizer_path()).prefixes(text) == expected
 
 
+def test_long_words_take_one_pass_and_little_memory(library):
+    draw = np.random.default_rng(8)
+    counter = PrefixCounts(tokenizer_path())
+    word = "we're" + "".join(draw.choice(list("acgté"), 400)) + "12!?'ll"
+    assert list(counter.beginnings(word)) == [len(library.encode(word[:k], add_special_tokens=False).ids) for k in range(1, len(word) + 1)]
+    word = "".join(draw.choice(list("acgt"), 200_000))
+    tracemalloc.start()
+    assert counter.word(word) == len(library.encode(word, add_special_tokens=False).ids)
+    assert tracemalloc.get_traced_memory()[1] < 20e6
+    tracemalloc.stop()
+
+
 def test_every_token_lies_in_one_piece(documents, texts, library):
     pieces = pack_documents(documents.repartition(40)).toPandas()
     ids = {d: np.array(library.encode(t, add_special_tokens=False).ids + [1], "<u4") for d, t in texts.items()}

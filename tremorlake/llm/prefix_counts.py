@@ -11,7 +11,8 @@ answer where a text must end to fit a budget, without encoding anything again.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +27,8 @@ from tremorlake.session import ship_package
 END = "</w>"
 #: What a worker has learnt is dropped beyond this many words or prefixes, so its memory is bounded.
 MAX_STATES = 900_000
+#: Prefixes of longer pieces are not kept: other words hardly share them.
+LONG_PIECE = 200
 
 
 def byte_letters() -> list[str]:
@@ -69,6 +72,8 @@ class PrefixCounts:
         """Whether two tokens remain as they are when encoded together (an empty left: the right one alone)."""
         known = self.pairs.get((left, right))
         if known is None:
+            if len(self.pairs) > MAX_STATES:
+                self.pairs.clear()
             body = right.removesuffix(END) if len(right) > len(END) else right
             symbols = [*left, *body]
             if body != right:
@@ -76,18 +81,23 @@ class PrefixCounts:
             known = self.pairs[left, right] = self.merged(symbols) == ([left, right] if left else [right])
         return known
 
-    def step(self, letters: str, end: int, tail: str) -> tuple[int, str]:
-        """Count and last token of letters[:end] followed by `tail` (nothing, or the end of a word)."""
+    def step(self, letters: str, end: int, tail: str, state: Callable[[int], tuple[int, str]] | None = None) -> tuple[int, str]:
+        """Count and last token of letters[:end] followed by `tail` (nothing, or the end of a word).
+
+        `state` gives those of shorter prefixes by their length; by default they are looked up.
+        """
         for start in range(max(0, end - self.longest), end):
             token = letters[start:end] + tail
             if token in self.vocabulary:
-                count, last = self.states[letters[:start]]
+                count, last = state(start) if state else self.states[letters[:start]]
                 if self.stays(last, token):
                     return count + 1, token
         raise ValueError(f"no encoding of {letters[:end]!r}")
 
     def piece(self, letters: str) -> int:
-        """Tokens of one piece of a word; states of all its prefixes are kept."""
+        """Tokens of one piece of a word; states of all its prefixes are kept unless it is long."""
+        if len(letters) > LONG_PIECE:
+            return deque(self.endings(letters, [len(letters)]), 1)[0]
         known = len(letters) - 1
         while letters[:known] not in self.states:
             known -= 1
@@ -95,9 +105,43 @@ class PrefixCounts:
             self.states[letters[:end]] = self.step(letters, end, "")
         return self.step(letters, len(letters), END)[0]
 
+    def endings(self, letters: str, ends: list[int]) -> Iterator[int]:
+        """Tokens of letters[:end] as a piece of its own, for each of the rising `ends`, in one pass.
+
+        Only the states that a next token can start from are held.
+        """
+        recent, at = deque([(0, "")], self.longest), 0
+        for end in range(1, ends[-1] + 1):
+            state = lambda start: recent[start - end]
+            if end == ends[at]:
+                yield self.step(letters, end, END, state)[0]
+                at += 1
+            recent.append(self.step(letters, end, "", state))
+
+    def plain(self, text: str) -> bool:
+        return PLAIN_WORD.fullmatch(text) is not None and not any(s in text for s in self.special)
+
+    def beginnings(self, text: str) -> Iterator[int]:
+        """Tokens of text[:1], text[:2], ... up to the whole word; one pass if it is plain."""
+        if not self.plain(text):
+            yield from (self.word(text[:k]) for k in range(1, len(text) + 1))
+            return
+        done = 0
+        for piece in self.pieces.findall(text.lower()):
+            if len(piece) <= 3:
+                # It may be a contraction such as 're, whose beginning is cut otherwise.
+                counts = [self.word(piece[:k]) for k in range(1, len(piece) + 1)]
+            else:
+                encoded = [self.letters[b] for b in piece.encode()]
+                ends = np.cumsum([len(c.encode()) for c in piece]).tolist()
+                counts = self.endings("".join(encoded), ends)
+            for count in counts:
+                yield done + count
+            done += count
+
     def word(self, text: str) -> int:
         """Tokens of a word as the library counts them. Words that are not plain are left to the library itself."""
-        if not PLAIN_WORD.fullmatch(text) or any(s in text for s in self.special):
+        if not self.plain(text):
             return len(self.library.encode(text, add_special_tokens=False).ids)
         letters = self.letters
         return sum(self.piece("".join([letters[b] for b in p.encode()])) for p in self.pieces.findall(text.lower()))
@@ -109,7 +153,7 @@ class PrefixCounts:
             if m[0][0] in " \t\n\x0b\x0c\r":
                 counts += [done] * len(m[0])
             else:
-                counts += [done + self.word(m[0][:k]) for k in range(1, len(m[0]) + 1)]
+                counts += [done + n for n in self.beginnings(m[0])]
                 done = counts[-1]
         return counts
 
@@ -158,8 +202,7 @@ def token_counts(docs: DataFrame, limit: int = 2048, tokenizer: str | None = Non
                     k = int(np.searchsorted(total, base + limit, "right")) - 1
                     word = words.data[words.starts[k] : words.ends[k]].tobytes().decode()
                     room = base + limit - total[k]
-                    inner = max(n for n in range(len(word)) if counter.word(word[:n]) <= room)
-                    fits[i] = inner
+                    fits[i] = max((n for n, count in enumerate(counter.beginnings(word), 1) if count <= room), default=0)
                     end = words.starts[k]
                 fits[i] += np.count_nonzero((data[begin:end] & 0xC0) != 0x80)
             columns = [rows["doc_id"], np.diff(at), tokens, over, fits]
