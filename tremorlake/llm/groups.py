@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tremorlake.session import cut_lineage
 
-BROADCAST_ROWS = 500_000
+# Rows of two numbers, about 40 bytes each in a broadcast: 80 MB at most.
+BROADCAST_ROWS = 2_000_000
 
 
 def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table, np.ndarray], pa.RecordBatch], schema: str, order: tuple[str, ...] = ()) -> DataFrame:

@@ -205,10 +205,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, node_size: int = NODE_SI
     likely = components(links)
     roots = likely.select("root").distinct().select(F.col("root").alias("id"), "root")
     members = likely.unionByName(roots).select(F.col("root").alias("grp"), "id")
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    # Most documents resemble no other. While the members' ids fit into a broadcast, the other texts are not shuffled.
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(small_side(members, members.count()), "id")
     # A long chain of similar documents is confirmed where its links were found, not as a whole.
     places = links.select(F.col("place").alias("grp"), "id").unionByName(links.select(F.col("place").alias("grp"), F.col("root").alias("id")).distinct())
-    confirmed = components(link_groups(members.join(texts, "id"), compare_sets(percent), node_size, places))
+    confirmed = components(link_groups(texts, compare_sets(percent), node_size, places))
     copies = copies.join(confirmed.select(F.col("id").alias("copy_of"), "root"), "copy_of", "left")
     found = sets.select("doc_id", "n_shingles", "set_name").join(copies, "set_name", "left")
     component = F.coalesce("root", "copy_of", "doc_id")
