@@ -154,3 +154,14 @@ def test_chosen_nodes_and_residuals_of_a_hand_made_event(spark):
 def test_residuals_sum_to_zero(spark, odd):
     rows = cj.station_residuals(spark, odd).collect()
     assert abs(sum(r.n_picks * r.mean_residual for r in rows)) < 1e-4 and all(r.spread >= 0 for r in rows)
+
+
+def test_grid_travel_times_pair_each_pick_with_every_node(spark):
+    picks = spark.createDataFrame([(1, "S0", 9.0, 4.0), (1, "S1", 3.0, 16.0)], "event_id long, station string, x_km double, y_km double")
+    rows = {(r.station, r.node): r for r in loc.grid_travel_times(picks).collect()}
+    assert len(rows) == 2 * 441
+    corner, inner = rows["S0", 0], rows["S1", 307]
+    assert (corner.gx, corner.gy, inner.gx, inner.gy) == (-10, -10, 3, 4)
+    assert corner.distance_km == pytest.approx(math.hypot(19, 14))
+    assert (inner.distance_km, inner.travel_time) == pytest.approx((12, 2))
+    assert loc.grid_travel_times(picks.limit(0)).isEmpty()
