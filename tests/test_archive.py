@@ -190,3 +190,18 @@ def test_archive_table_prunes_months(spark, odd, tmp_path):
     scan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [cast(batch_month" in scan or "PartitionFilters: [isnotnull(batch_month" in scan
     assert df.count() == aj.archive_to_table(spark, odd, out=base).where(F.col("batch_month").isin("19800101", "19800201")).count()
+
+
+def test_month_files_are_written_without_sorting(spark, tmp_path):
+    """Sorting all lines by month would take memory and disk for a second copy of them."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    lines = spark.range(2000).selectExpr("concat('19800', id % 7 + 1, '01') as month", "cast(id as string) as line")
+    with files.unsorted_folders(spark):
+        assert spark.conf.get(name) != before
+    months = files.write_month_files(lines.coalesce(1), str(tmp_path / "archive"), dealt=True)
+    assert spark.conf.get(name) == before and len(months) == 7
+    # Unsorted, the lines keep their order within a month.
+    for k, month in enumerate(months):
+        text = (tmp_path / "archive" / month / f"{month}.json").read_text()
+        assert text.split() == [str(i) for i in range(k, 2000, 7)]
