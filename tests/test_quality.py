@@ -3,10 +3,13 @@
 import os
 import statistics
 
+import numpy as np
 import pytest
 
 from compare import assert_same
 from tremorlake.functions.medians import medians
+from tremorlake.operators import grid_search as gs
+from tremorlake.operators import locate as loc
 from tremorlake.plans import archive_jobs as aj
 from tremorlake.plans import ingest_jobs as ij
 from tremorlake.plans import quality
@@ -63,3 +66,19 @@ def test_pickfile_folder_gives_the_rows_of_its_lines(spark, odd, tmp_path):
     expected = {(r.source_file, r.event_id) for r in ij.ingest_lines(lines, str(tmp_path / "direct")).collect()}
     for _ in range(2):
         assert {(r.source_file, r.event_id) for r in run().where("method = 0").collect()} == expected
+
+
+def test_depth_search_is_exact_where_terms_cancel():
+    """Late arrivals and very different weights must not hide the best node from the quick sums."""
+    rng = np.random.default_rng(5)
+    depths, (gx, gy) = np.arange(0, 61, 3.0), loc.Grid().positions()
+    for late in (0, 1e5):
+        x, y, z = rng.normal(0, 80, 9), rng.normal(0, 80, 9), rng.random(9)
+        weights = rng.choice([0.01, 0.3, 5], 9) ** -2.0
+        flat, deep = gs.distances(x, y, gx, gy) ** 2 / 36, (depths - z[:, None]) ** 2 / 36
+        t = late + np.sqrt(x * x + y * y + 400) / 6 + rng.normal(0, 0.2, 9)
+        r = t[:, None] - np.sqrt(deep[:, :, None] + flat[:, None, :]).reshape(9, -1)
+        apart = r - weights @ r / weights.sum()
+        want = weights @ (apart * apart)
+        node, misfit = gs.best_node_in_depth(flat, deep, t, weights)
+        assert node == gs.quantised(want).argmin() and misfit == pytest.approx(want[node], rel=1e-6)

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ from tremorlake.operators.event_batches import map_events
 # decide a mathematical tie; 0.499 keeps round decimal misfits off the boundary.
 MISFIT_QUANTUM = 1e6
 MISFIT_OFFSET = 0.499
-#: Numbers that a task holds at once for each matrix of picks and nodes.
-MATRIX_VALUES = 1 << 20
+#: Numbers that a task holds at once for each matrix of picks and nodes; they fit into a processor's cache.
+MATRIX_VALUES = 1 << 15
 S_SLOWER = 3**0.5
 
 
@@ -36,16 +37,16 @@ def event_slices(starts: np.ndarray, rows: int, nodes: int) -> Iterator[tuple[in
         first = last
 
 
-def misfits(residuals: np.ndarray, starts: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Mean residual per event and node, and the weighted sum of squares around it.
+def misfits(residuals: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean residual per event and node, and the sum of squares around it.
 
-    `residuals` has a row per pick and a column per node; events begin at rows `starts`.
+    `residuals` has a row per pick and a column per node; events begin at rows `starts`. Afterwards
+    it holds the distances from the means.
     """
     counts = np.diff(np.append(starts, len(residuals)))
-    weights = np.ones((len(residuals), 1)) if weights is None else weights[:, None]
-    mean = np.add.reduceat(weights * residuals, starts) / np.add.reduceat(weights, starts)
-    apart = residuals - np.repeat(mean, counts, axis=0)
-    return mean, np.add.reduceat(weights * apart * apart, starts)
+    mean = np.add.reduceat(residuals, starts) / counts[:, None]
+    residuals -= np.repeat(mean, counts, axis=0)
+    return mean, np.add.reduceat(residuals * residuals, starts)
 
 
 def quantised(misfit: np.ndarray) -> np.ndarray:
@@ -58,7 +59,11 @@ def columns_of(table: pa.Table, names: str) -> list[np.ndarray]:
 
 
 def distances(x: np.ndarray, y: np.ndarray, gx: np.ndarray, gy: np.ndarray) -> np.ndarray:
-    return np.hypot(gx - x[:, None], gy - y[:, None])
+    far, north = gx - x[:, None], gy - y[:, None]
+    far *= far
+    north *= north
+    far += north
+    return np.sqrt(far, out=far)
 
 
 def best_nodes(picks: DataFrame, gx: np.ndarray, gy: np.ndarray, velocity: float, origin: str) -> DataFrame:
@@ -150,31 +155,54 @@ def shifts_without_each_pick(picks: DataFrame, gx: np.ndarray, gy: np.ndarray, v
         for a, b, i, j in event_slices(starts, len(t), len(gx)):
             begins, size = starts[a:b] - i, counts[a:b]
             residuals = t[i:j, None] - distances(x[i:j], y[i:j], gx, gy) / velocity
-            mean, misfit = misfits(residuals, begins)
+            misfit = misfits(residuals, begins)[1]
             n = np.repeat(size, size)[:, None]
             # Leaving out a pick at distance a from the mean of n lowers the sum of squares by a^2 n / (n - 1).
-            apart = residuals - np.repeat(mean, size, axis=0)
-            without = np.repeat(misfit, size, axis=0) - apart * apart * n / (n - 1)
+            without = np.repeat(misfit, size, axis=0) - residuals * residuals * (n / (n - 1))
             node, whole = quantised(without).argmin(axis=1), np.repeat(quantised(misfit).argmin(axis=1), size)
             moved[i:j] = np.hypot(gx[node] - gx[whole], gy[node] - gy[whole])
         event = np.repeat(np.arange(len(starts)), counts)
-        stations = table["station"].to_pylist()
-        order = sorted(range(len(t)), key=lambda k: (event[k], -moved[k], stations[k].encode()))
-        first = [order[k] for k in starts]
+        # Codes in byte order, as numbers; Arrow sorts texts by their bytes.
+        stations = table["station"].combine_chunks()
+        code = pc.rank(stations, tiebreaker="min").to_numpy()
+        first = np.lexsort((code, -moved, event))[starts]
         mean = np.add.reduceat(moved, starts) / counts if len(starts) else np.zeros(0)
-        columns = [table["event_id"].take(pa.array(starts)), pa.array(counts), pa.array(moved[first]), pa.array(mean), pa.array([stations[k] for k in first], pa.string())]
+        columns = [table["event_id"].take(pa.array(starts)), pa.array(counts), pa.array(moved[first]), pa.array(mean), stations.take(pa.array(first))]
         return pa.table(columns, ["event_id", "n_picks", "max_shift_km", "mean_shift_km", "station"])
 
     return map_events(picks, search, "event_id long, n_picks long, max_shift_km double, mean_shift_km double, station string")
 
 
+def best_node_in_depth(flat: np.ndarray, deep: np.ndarray, t: np.ndarray, weights: np.ndarray) -> tuple[int, float]:
+    """One event's node of least weighted misfit, and that misfit.
+
+    `flat` and `deep` hold the squares of the seconds that a wave takes to each pick's station, along
+    the surface (a column per node) and down (a column per depth).
+    """
+    total = weights.sum()
+    t = t - weights @ t / total
+    seconds = (deep[:, :, None] + flat[:, None, :]).reshape(len(t), -1)
+    np.sqrt(seconds, out=seconds)
+    # The sum of w (t - s - m)^2, multiplied out: only two products need the times s to all nodes.
+    mean, cross = np.stack([weights, weights * t]) @ seconds
+    squares = ((weights @ deep)[:, None] + weights @ flat).ravel()
+    rough = weights @ (t * t) - 2 * cross + squares - mean * mean / total
+    # Multiplied out, large terms cancel; so nodes that may be the best are worked out again as they stand.
+    doubt = 2 / MISFIT_QUANTUM + 1e-12 * (squares.max() + weights @ (t * t))
+    close = np.flatnonzero(rough <= rough.min() + doubt)
+    residuals = t[:, None] - seconds[:, close]
+    apart = residuals - weights @ residuals / total
+    misfit = weights @ (apart * apart)
+    best = quantised(misfit).argmin()
+    return int(close[best]), float(misfit[best])
+
+
 def best_nodes_in_depth(picks: DataFrame, gx: np.ndarray, gy: np.ndarray, depths: np.ndarray, velocity: float, least_picks: int) -> DataFrame:
     """Per event the best of all nodes at all depths (km), from P and S arrivals weighted by their uncertainty.
 
     `picks` also has lat0, lon0, z (the station's depth), is_s and uncertainty. Returns node (all
     nodes of the first depth come first), n_picks, and rms, the weighted root mean square residual.
     """
-    nodes = len(gx) * len(depths)
 
     def search(table: pa.Table, starts: np.ndarray) -> pa.Table:
         counts = np.diff(np.append(starts, table.num_rows))
@@ -184,12 +212,11 @@ def best_nodes_in_depth(picks: DataFrame, gx: np.ndarray, gy: np.ndarray, depths
         x, y, z, t, uncertainty = columns_of(table, "x y z t uncertainty")
         speed = np.where(table["is_s"].to_numpy(), velocity / S_SLOWER, velocity)
         weights, node, rms = uncertainty**-2.0, np.zeros(len(starts), np.int32), np.zeros(len(starts))
-        for a, b, i, j in event_slices(starts, len(t), nodes):
-            flat = distances(x[i:j], y[i:j], gx, gy)
-            far = np.sqrt((flat * flat)[:, None, :] + ((depths - z[i:j, None]) ** 2)[:, :, None]).reshape(j - i, nodes)
-            misfit = misfits(t[i:j, None] - far / speed[i:j, None], starts[a:b] - i, weights[i:j])[1]
-            node[a:b] = quantised(misfit).argmin(axis=1)
-            rms[a:b] = np.sqrt(misfit[np.arange(b - a), node[a:b]] / np.add.reduceat(weights[i:j], starts[a:b] - i))
+        for k, (i, j) in enumerate(zip(starts.tolist(), (starts + counts).tolist())):
+            v = speed[i:j, None]
+            flat, deep = (distances(x[i:j], y[i:j], gx, gy) / v) ** 2, ((depths - z[i:j, None]) / v) ** 2
+            node[k], misfit = best_node_in_depth(flat, deep, t[i:j], weights[i:j])
+            rms[k] = np.sqrt(misfit / weights[i:j].sum())
         own = [table[c].take(pa.array(starts)) for c in ("event_id", "lat0", "lon0")]
         return pa.table([*own, pa.array(node), pa.array(counts), pa.array(rms)], ["event_id", "lat0", "lon0", "node", "n_picks", "rms"])
 
