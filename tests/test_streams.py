@@ -1,6 +1,7 @@
 """Streams over files written by the test: delivery in two rounds equals the batch job."""
 
 import os
+import time
 
 from compare import assert_rows_equal, spark_rows
 from tremorlake.operators import ingest as ig
@@ -72,3 +73,23 @@ def test_station_usage_stream_matches_batch_usage(spark, odd, tmp_path):
     located = pk.join_picks_stations(pk.explode_picks(events), stations)
     want = rp.station_usage(stations, rp.station_event_counts(located))
     assert_rows_equal(spark_rows(st.current_usage(spark, out)), spark_rows(want))
+
+
+def test_pickfile_stream_seldom_lists_a_slow_folder(spark, tmp_path, monkeypatch):
+    """A listing as slow as in a folder of very many files must not be repeated for each batch."""
+    landing, listings, unseen = tmp_path / "in", [], ig.unseen_pickfiles
+
+    def slow(*args):
+        listings.append(args)
+        time.sleep(5)
+        return unseen(*args)
+
+    monkeypatch.setattr(ig, "unseen_pickfiles", slow)
+    landing.mkdir()
+    for name in ("a.pf", "b.pf", "c.pf"):
+        (landing / name).write_text("C EVENT ID 9\n")  # made up for the test
+    (landing / "empty.pf").write_text("")
+    lines = ps.read_pickfile_stream(spark, str(landing), max_files_per_trigger=1)
+    ps.ingest_pickfiles_stream(lines, str(tmp_path / "out"), str(tmp_path / "ck"), folder=str(landing)).awaitTermination()
+    assert len(listings) == 1
+    assert {r.file for r in ps.current_rejects(spark, str(tmp_path / "out")).collect()} == {"a.pf", "b.pf", "c.pf", "empty.pf"}
