@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tremorlake.session import ship_package
 
@@ -56,16 +57,22 @@ def map_events(picks: DataFrame, function: Callable[[pa.Table, np.ndarray], pa.T
     return picks.repartition(parts, "event_id").sortWithinPartitions("event_id").mapInArrow(run, schema)
 
 
-def apply_per_event(picks: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: pa.Schema, spark_schema: str) -> DataFrame:
+#: Groups that per-event pandas functions are called in. Spark spends about a millisecond on each group.
+GROUPS = 4096
+
+
+def apply_per_event(picks: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply a pandas function to each event's rows. Its results are matched by column name."""
+    spark = picks.sparkSession
+    ship_package(spark)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
-    def each(table: pa.Table, starts: np.ndarray) -> pa.Table:
-        rows = table.to_pandas()
-        ends = [*starts[1:].tolist(), len(rows)]
-        found = pd.concat([function(rows.iloc[a:b].reset_index(drop=True)) for a, b in zip(starts.tolist(), ends)], ignore_index=True)
-        return pa.Table.from_pandas(found[schema.names], schema, preserve_index=False)
+    def each(rows: pd.DataFrame) -> pd.DataFrame:
+        events = rows.drop(columns="_group").groupby("event_id", sort=False, dropna=False)
+        return pd.concat([function(event.reset_index(drop=True)) for _, event in events], ignore_index=True)
 
-    return map_events(picks, each, spark_schema)
+    grouped = picks.withColumn("_group", F.pmod(F.xxhash64("event_id"), F.lit(GROUPS)))
+    return grouped.repartition(parts, "_group").groupBy("_group").applyInPandas(each, schema)
 
 
 def summarise_per_event(picks: DataFrame, columns: list[str], function: Callable[..., dict[str, float]], names: list[str]) -> DataFrame:

@@ -15,7 +15,6 @@ from typing import Callable
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -187,8 +186,7 @@ def locate_custom(located: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame]
     event_id, latitude, longitude and method in any column order; results are
     matched by column name. Spark hands many events at a time to a Python worker.
     """
-    kinds = pa.schema([("event_id", pa.int64()), ("latitude", pa.float64()), ("longitude", pa.float64()), ("method", pa.int32())])
-    return apply_per_event(located, fn, kinds, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOCATION))
+    return apply_per_event(located, fn, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOCATION))
 
 
 def mean_position(station_longitude: np.ndarray, station_latitude: np.ndarray) -> dict[str, float]:
