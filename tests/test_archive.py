@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_rows_equal, spark_rows
+from tremorlake.functions.numbers import number
 from tremorlake.plans import archive_jobs as aj
 from tremorlake.plans import catalog_jobs as cj
 from tremorlake.plans import relocate as rl
@@ -205,3 +206,14 @@ def test_month_files_are_written_without_sorting(spark, tmp_path):
     for k, month in enumerate(months):
         text = (tmp_path / "archive" / month / f"{month}.json").read_text()
         assert text.split() == [str(i) for i in range(k, 2000, 7)]
+
+
+def test_numbers_end_where_their_text_ends(spark):
+    # Made-up texts: white space may follow a number, other line ends may not.
+    texts = ["1", " 1.5\t", "1\n", "+7.", "1\u0085", "1\u2028", "1 2", "1\n2", "1d", "NaN", "", None]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    assert [r.n for r in rows.select("k", number(F.col("t")).alias("n")).orderBy("k").collect()] == [1.0, 1.5, 1.0, 7.0] + [None] * 8
+    docs = ['{"Event_id": "%s"}' % t for t in (r"1", r"-2", r"3\n", r"4\u0085", r"5 ", r"x6")]
+    lines = spark.createDataFrame([(str(k), d) for k, d in enumerate(docs)], "path string, doc string").selectExpr("path", "timestamp'2020-01-01' as written_at", "doc")
+    assert sorted(r.event_id for r in ar.scan_events_json(lines).collect()) == [-2, 1, 3]
+    assert sorted(r.path for r in ar.quarantine_archive_docs(lines).collect()) == ["3", "4", "5"]

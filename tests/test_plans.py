@@ -1,7 +1,10 @@
 """Physical plan checks: broadcast joins, pushed filters, no Python on native paths."""
 
 from tremorlake.operators import locate as loc
+from tremorlake.operators import picks as pk
+from tremorlake.plans import archive_jobs as aj
 from tremorlake.plans import catalog_jobs as cj
+from tremorlake.sources import archive as ar
 
 
 def plan(df):
@@ -37,3 +40,12 @@ def test_projection_prunes_the_catalog_scan(spark, odd):
 def test_custom_locator_uses_grouped_pandas(spark, odd):
     assert "FlatMapGroupsInPandas" in plan(cj.locate_custom(spark, odd))
     assert isinstance(loc.Grid().n_nodes, int)
+
+
+def test_each_archive_document_is_parsed_once(spark, odd):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        events = ar.dedupe_archive_events(aj.archive_lines(spark, odd))
+        assert plan(pk.explode_picks(events).where("event_id > 0 and latitude > 0")).count("from_json(StructField(d,StructType(StructField(Event_id,StringType,true),") == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
 
 
 def number(text: Column) -> Column:
@@ -11,5 +11,4 @@ def number(text: Column) -> Column:
 
     Spark's own cast also takes forms that are no numbers in these files, such as 1d, NaN and inf.
     """
-    bare = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(bare.rlike(DECIMAL), bare.try_cast("double"))
+    return F.regexp_extract(text, DECIMAL, 1).try_cast("double")

@@ -48,12 +48,16 @@ def read_archive(spark: SparkSession, root: str, months: list[str] | None = None
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _document(doc: Column, fields: str | T.StructType) -> Column:
-    """The fields of a complete JSON object; null for anything else."""
+def _parsed(doc: Column, fields: T.StructType) -> Column:
+    """The fields d of a JSON object, and an end that is null if the text does not end with it."""
     schema = T.StructType([T.StructField("d", fields), T.StructField("end", T.StringType())])
-    j = F.from_json(F.concat(F.lit('{"d":'), doc, F.lit(',"end":1}')), schema, _STRICT)
+    return F.from_json(F.concat(F.lit('{"d":'), doc, F.lit(',"end":1}')), schema, _STRICT)
+
+
+def _complete(doc: Column, parsed: Column) -> Column:
+    """The fields of a complete JSON object; null for anything else."""
     alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
-    return F.when(j["end"].isNotNull() & alone, j["d"])
+    return F.when(parsed["end"].isNotNull() & alone, parsed["d"])
 
 
 def event_id_of(doc: Column) -> Column:
@@ -62,7 +66,7 @@ def event_id_of(doc: Column) -> Column:
     Spark's quick lookups forgive single quotes and control characters, which no readable
     document has outside its texts, so documents that hold any are parsed by the declared rules.
     """
-    strict = _document(doc, T.StructType([T.StructField("Event_id", T.StringType())]))["Event_id"]
+    strict = _complete(doc, _parsed(doc, T.StructType([T.StructField("Event_id", T.StringType())])))["Event_id"]
     alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
     text = F.when(doc.contains("'") | doc.rlike(r"[\x00-\x1f]"), strict).when(alone, F.get_json_object(doc, "$.Event_id"))
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long"))
@@ -96,9 +100,16 @@ def _typed_event(j: Column) -> list[Column]:
 
 
 def typed_events(lines: DataFrame) -> DataFrame:
-    """Lines that are known to be readable as typed nested events."""
-    parsed = lines.withColumn("_j", _document(F.col("doc"), WIRE_EVENT_TEXT))
-    return parsed.select("path", "written_at", *_typed_event(F.col("_j")))
+    """Lines that are known to be readable as typed nested events.
+
+    Filters on an event's columns stay above a generator. Without one, Spark moves them below the
+    parser and parses each document again for every column that they mention.
+    """
+    once = lambda value: F.explode(F.array(value))
+    read = lines.select("path", "written_at", "doc", once(_parsed(F.col("doc"), WIRE_EVENT_TEXT)).alias("_read"))
+    parsed = read.select("path", "written_at", _complete(F.col("doc"), F.col("_read")).alias("_j"))
+    typed = parsed.select("path", "written_at", once(F.struct(*_typed_event(F.col("_j")))).alias("_e"))
+    return typed.select("path", "written_at", "_e.*")
 
 
 def scan_events_json(lines: DataFrame) -> DataFrame:
