@@ -5,6 +5,7 @@ import numpy as np
 from corpus_fixtures import WORD, documents, made_up, no_documents, texts
 
 from tremorlake.llm import groups
+from tremorlake.llm import near_duplicates as search
 from tremorlake.llm.fingerprints import similar_texts
 from tremorlake.llm.groups import components
 from tremorlake.llm.near_duplicates import LANES, TOKENS, chosen_paths, least_lanes, near_duplicates
@@ -95,3 +96,10 @@ def test_fingerprint_bands_find_the_same_classes(documents, texts):
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(100, 90), (90, 95)], "id long, root long")
     assert {(r.id, r.root) for r in components(links).collect()} == {(k, 1) for k in range(2, 41)} | {(95, 90), (100, 90)}
+
+
+def test_distinct_sets_are_found_once(documents, monkeypatch):
+    given, run = [], search.chosen_paths
+    monkeypatch.setattr(search, "chosen_paths", lambda sets, *rest: given.append(sets) or run(sets, *rest))
+    near_duplicates(documents)
+    assert "Join" not in given[0]._jdf.queryExecution().executedPlan().toString()

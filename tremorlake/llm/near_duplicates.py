@@ -199,7 +199,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, node_size: int = NODE_SI
     ship_package(docs.sparkSession)
     sets = cut_lineage(set_summaries(docs))
     copies = sets.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_id").alias("copy_of"))
-    distinct = sets.join(copies.select(F.col("copy_of").alias("doc_id")), "doc_id", "left_semi")
+    # Kept, as every level of every tree reads it.
+    distinct = cut_lineage(sets.join(copies.select(F.col("copy_of").alias("doc_id")), "doc_id", "left_semi"))
     nodes = chosen_paths(distinct, node_size).join(distinct.select(F.col("doc_id").alias("id"), "sketch"), "id")
     links = cut_lineage(link_groups(nodes, compare_sketches(least_lanes(percent)), node_size))
     likely = components(links)
