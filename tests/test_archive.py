@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_rows_equal, spark_rows
-from tremorlake.functions.numbers import number
+from tremorlake.functions.numbers import DECIMAL, number
 from tremorlake.plans import archive_jobs as aj
 from tremorlake.plans import catalog_jobs as cj
 from tremorlake.plans import relocate as rl
@@ -217,3 +217,26 @@ def test_numbers_end_where_their_text_ends(spark):
     lines = spark.createDataFrame([(str(k), d) for k, d in enumerate(docs)], "path string, doc string").selectExpr("path", "timestamp'2020-01-01' as written_at", "doc")
     assert sorted(r.event_id for r in ar.scan_events_json(lines).collect()) == [-2, 1, 3]
     assert sorted(r.path for r in ar.quarantine_archive_docs(lines).collect()) == ["3", "4", "5"]
+
+
+def test_lines_read_once_give_the_chosen_events_and_the_unreadable_lines(spark, odd, tmp_path):
+    """Made-up rewrites: a later file, a greater path and a greater text each win; two lines are broken."""
+    doc = lambda event, kind: f'{{"Event_id": {event}, "Type": "{kind}", "Observations": [{{"Station": "A", "Arrival_time": "1.5"}}]}}'
+    rows = [("a/1/1", 1, doc(1, "old")), ("a/1/1", 2, doc(1, "new")), ("a/1/1", 1, doc(2, "x")), ("a/2/2", 1, doc(2, "a")), ("a/1/1", 1, doc(3, "a")), ("a/1/1", 1, doc(3, "b"))]
+    rows += [("a/1/1", 1, doc(4, "same"))] * 3 + [("a/1/1", None, doc(5, "only")), ("a/1/1", 1, "{"), ("a/1/1", 1, doc(6, "x") + ",")]
+    made_up = spark.createDataFrame(rows, "path string, written_at int, doc string").withColumn("written_at", F.timestamp_seconds("written_at"))
+    for name, lines in (("made_up", made_up), ("odd", aj.archive_lines(spark, odd))):
+        out = str(tmp_path / name)
+        got, want = ar.read_once(lines, out, f"{out}/quarantine"), ar.dedupe_archive_events(lines)
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+        bad, expected = spark.read.parquet(f"{out}/quarantine"), ar.quarantine_archive_docs(lines)
+        assert bad.exceptAll(expected).count() == expected.exceptAll(bad).count() == 0
+    # Texts play no part once the lines are read.
+    assert "from_json" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_numbers_are_read_as_the_pattern_says(spark):
+    texts = ["1", "-1.5", "+.5", "5.", "1e5", "1E-3", " 2 ", "\u00002", "\u007f2", "2\u0000", "1d", "1f", "0x1p3", "0X1p3", "+0x1p3", "NaN", "inf", "Infinity", "", ".", "-", "1e999", "1 2", "1_0", "\u0661", "5\n", "55696632.6881652", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", number(F.col("t")).alias("got"), F.regexp_extract("t", DECIMAL, 1).try_cast("double").alias("want"))
+    assert [r.t for r in rows.collect() if r.got != r.want] == []

@@ -75,8 +75,7 @@ def archive_to_table(spark: SparkSession, tables_dir: str, out: str | None = Non
     base = out or fresh_dir(spark, "archive_table")
     table, quarantine = f"{base}/events", f"{base}/quarantine"
     lines = archive_lines(spark, tables_dir)
-    ar.quarantine_archive_docs(lines).write.mode("overwrite").parquet(quarantine)
-    events = rl.archive_events(lines).withColumn("batch_month", ar.month_of_path(F.col("path")))
+    events = rl.archive_events(lines, quarantine, columns=None).withColumn("batch_month", ar.month_of_path(F.col("path")))
     (
         events.drop("written_at")
         .repartition("batch_month", F.pmod(F.xxhash64("event_id"), F.lit(files_per_month)))
@@ -154,8 +153,8 @@ def station_usage_archive_folder(spark: SparkSession, archive: str, stations_csv
     table = f"{out}/station_usage"
     rl.refuse_existing(spark, table)
     lines, stations = ar.by_month(ar.read_archive(spark, archive)), typed_stations(read_stations_csv(spark, stations_csv))
-    ar.quarantine_archive_docs(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
-    rp.station_usage(stations, rp.codes_event_counts(rl.archive_events(lines))).write.mode("errorifexists").parquet(table)
+    events = rl.archive_events(lines, f"{out}/quarantine", ["event_id", "station"])
+    rp.station_usage(stations, rp.codes_event_counts(events)).write.mode("errorifexists").parquet(table)
     return spark.read.parquet(table)
 
 

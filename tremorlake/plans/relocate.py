@@ -7,6 +7,7 @@ validate method -> parse archive (declared schema) -> quarantine unreadable line
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,14 +18,17 @@ from tremorlake.operators import grid_search as gs
 from tremorlake.operators import locate as loc
 from tremorlake.operators import picks as pk
 from tremorlake.schemas import LOCATION_COLUMNS
-from tremorlake.session import cut_lineage
+from tremorlake.session import cut_lineage, fresh_dir
 from tremorlake.sources import archive as ar
 from tremorlake.sources import files
 
 
-def archive_events(lines: DataFrame) -> DataFrame:
-    """One typed event per id from archive lines, by the dedupe rule."""
-    return ar.dedupe_archive_events(lines)
+def archive_events(lines: DataFrame, quarantine: str | None = None, columns: Sequence[str] | None = pk.LOCATING_COLUMNS) -> DataFrame:
+    """One typed event per id from archive lines, by the dedupe rule, with the columns that locators use.
+
+    Events are kept under the checkpoint folder, so using them again costs no parsing; see read_once.
+    """
+    return ar.read_once(lines, fresh_dir(lines.sparkSession, "archive_events"), quarantine, columns)
 
 
 def locate_events(events: DataFrame, stations: DataFrame, method: int, origin: str = "mean") -> DataFrame:
@@ -47,9 +51,7 @@ def relocate(lines: DataFrame, stations: DataFrame, method: int, table: str, qua
     loc.check_method(method)
     spark = lines.sparkSession
     refuse_existing(spark, table)
-    if quarantine:
-        ar.quarantine_archive_docs(lines).write.mode("overwrite").parquet(quarantine)
-    out = locate_events(archive_events(lines), stations, method, origin).select(*LOCATION_COLUMNS)
+    out = locate_events(archive_events(lines, quarantine), stations, method, origin).select(*LOCATION_COLUMNS)
     out.write.mode("errorifexists").parquet(table)
     return spark.read.parquet(table)
 
@@ -87,8 +89,7 @@ def relocate_with_depth(lines: DataFrame, stations: DataFrame, table: str, quara
     """
     spark, grid, depths = lines.sparkSession, loc.Grid(), np.array(DEPTHS, float)
     refuse_existing(spark, table)
-    ar.quarantine_archive_docs(lines).write.mode("overwrite").parquet(quarantine)
-    found = gs.best_nodes_in_depth(arrivals_in_depth(archive_events(lines), stations), *grid.positions(), depths, grid.velocity, least_picks)
+    found = gs.best_nodes_in_depth(arrivals_in_depth(archive_events(lines, quarantine, pk.EXPLODED_COLUMNS), stations), *grid.positions(), depths, grid.velocity, least_picks)
     node = F.col("node") % grid.n_nodes
     located = found.select(
         "event_id",
@@ -106,8 +107,8 @@ def relocate_with_depth(lines: DataFrame, stations: DataFrame, table: str, quara
 def relocate_all_methods(lines: DataFrame, stations: DataFrame, tables: dict[int, str], quarantine: str | None = None, origin: str = "mean") -> DataFrame:
     """Relocate with methods 0, 1 and 2 in one run, one new table per method.
 
-    The deduplicated events are checkpointed once to the shared checkpoint
-    folder, so the archive is parsed and shuffled once for all three methods.
+    The events are kept once in the shared checkpoint folder, so the archive is
+    parsed once for all three methods.
     """
     for m in tables:
         loc.check_method(m)
@@ -141,8 +142,7 @@ def relocate_new_months(lines: DataFrame, stations: DataFrame, method: int, tabl
     table = table.rstrip("/")
     done = [d[len("batch_month="):] for d in files.list_dirs(spark, table) if d.startswith("batch_month=")]
     events = archive_events(lines).withColumn("batch_month", ar.month_of_path(F.col("path")))
-    # Kept once, as both the locators and the months of their results read it.
-    todo = cut_lineage(events.where(~F.col("batch_month").isin(done)) if done else events)
+    todo = events.where(~F.col("batch_month").isin(done)) if done else events
     months = todo.select("event_id", "batch_month")
     located = locate_events(todo.drop("batch_month"), stations, method, origin)
     out = located.join(months, "event_id", "inner").select(*LOCATION_COLUMNS, "batch_month")

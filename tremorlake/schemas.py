@@ -79,11 +79,11 @@ WIRE_PICK_FIELDS = [
 # literal text of numbers and quoted strings alike, so a quoted RefTime or
 # Arrival_time and a bare one read the same, and one odd field never makes the
 # whole document unreadable. Typed casts follow in sources.archive.
-WIRE_PICK_TEXT = T.StructType([T.StructField(w, T.StringType()) for w, _ in WIRE_PICK_FIELDS])
-WIRE_EVENT_TEXT = T.StructType(
-    [T.StructField(w, T.StringType()) for w, _ in WIRE_EVENT_FIELDS]
-    + [T.StructField("Observations", T.ArrayType(WIRE_PICK_TEXT))]
-)
+def wire_text(event_fields: list[tuple[str, str]], pick_fields: list[tuple[str, str]]) -> T.StructType:
+    """The wire schema with these of WIRE_EVENT_FIELDS and WIRE_PICK_FIELDS."""
+    events, picks = ([T.StructField(w, T.StringType()) for w, _ in fields] for fields in (event_fields, pick_fields))
+    return T.StructType([*events, T.StructField("Observations", T.ArrayType(T.StructType(picks)))])
+
 
 STATION_TEXT = T.StructType(
     [

@@ -53,6 +53,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def keep(df: DataFrame, folder: str) -> DataFrame:
+    """Write `df` to the new folder `folder` and read it from there.
+
+    Unlike after cut_lineage, readers take only the columns that they use, and Spark knows how large the table is.
+    """
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 _shipped: set = set()
 
 

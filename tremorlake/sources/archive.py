@@ -9,13 +9,16 @@ every other line is quarantined, so each input line lands in exactly one place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremorlake.functions import calendar as cal
 from tremorlake.functions.numbers import number
-from tremorlake.schemas import ARCHIVE_LINE, WIRE_EVENT_FIELDS, WIRE_EVENT_TEXT, WIRE_PICK_FIELDS
+from tremorlake.schemas import ARCHIVE_LINE, WIRE_EVENT_FIELDS, WIRE_PICK_FIELDS, wire_text
+from tremorlake.session import keep
 from tremorlake.sources.files import list_files
 
 _DOUBLE = {"ref_time", "latitude", "longitude", "depth", "magnitude"}
@@ -38,7 +41,7 @@ def read_archive(spark: SparkSession, root: str, months: list[str] | None = None
         if not paths:
             return spark.createDataFrame([], ARCHIVE_LINE)
     return spark.read.text(paths, lineSep="\n").select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+)$", 1).alias("path"),
+        F.substring_index("_metadata.file_path", "/", -3).alias("path"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("doc"),
     )
@@ -73,9 +76,9 @@ def event_id_of(doc: Column) -> Column:
     return F.regexp_extract(text, r"(?s)^-?[0-9]+$.*", 0).try_cast("long")
 
 
-def _typed_event(j: Column) -> list[Column]:
+def _typed_event(j: Column, event_fields: list[tuple[str, str]], pick_fields: list[tuple[str, str]]) -> list[Column]:
     cols = []
-    for wire, ours in WIRE_EVENT_FIELDS:
+    for wire, ours in event_fields:
         v = j[wire]
         if ours == "event_id":
             v = F.when(v.rlike(r"^-?[0-9]+$"), v.try_cast("long"))
@@ -87,7 +90,7 @@ def _typed_event(j: Column) -> list[Column]:
 
     def pick(o):
         fields = []
-        for wire, ours in WIRE_PICK_FIELDS:
+        for wire, ours in pick_fields:
             v = o[wire]
             if ours in _PICK_DOUBLE:
                 v = number(v)
@@ -100,17 +103,22 @@ def _typed_event(j: Column) -> list[Column]:
     return cols
 
 
-def typed_events(lines: DataFrame) -> DataFrame:
-    """Lines that are known to be readable as typed nested events.
+def typed_events(lines: DataFrame, columns: Sequence[str] | None = None, keep_doc: bool = False) -> DataFrame:
+    """Lines as typed nested events, whose event_id is null if a line is not readable.
+
+    `columns` names the columns of events and picks to read, event_id among them; by default all
+    are read. With `keep_doc` each line's text stays beside its event.
 
     Filters on an event's columns stay above a generator. Without one, Spark moves them below the
     parser and parses each document again for every column that they mention.
     """
     once = lambda value: F.explode(F.array(value))
-    read = lines.select("path", "written_at", "doc", once(_parsed(F.col("doc"), WIRE_EVENT_TEXT)).alias("_read"))
-    parsed = read.select("path", "written_at", _complete(F.col("doc"), F.col("_read")).alias("_j"))
-    typed = parsed.select("path", "written_at", once(F.struct(*_typed_event(F.col("_j")))).alias("_e"))
-    return typed.select("path", "written_at", "_e.*")
+    event_fields, pick_fields = ([f for f in fields if columns is None or f[1] in columns] for fields in (WIRE_EVENT_FIELDS, WIRE_PICK_FIELDS))
+    line = ["path", "written_at", "doc"] if keep_doc else ["path", "written_at"]
+    read = lines.select("path", "written_at", "doc", once(_parsed(F.col("doc"), wire_text(event_fields, pick_fields))).alias("_read"))
+    parsed = read.select(*line, _complete(F.col("doc"), F.col("_read")).alias("_j"))
+    typed = parsed.select(*line, once(F.struct(*_typed_event(F.col("_j"), event_fields, pick_fields))).alias("_e"))
+    return typed.select(*line, "_e.*")
 
 
 def scan_events_json(lines: DataFrame) -> DataFrame:
@@ -135,9 +143,30 @@ def dedupe_archive_events(lines: DataFrame) -> DataFrame:
     return scan_events_json(best.select("w.*"))
 
 
+def read_once(lines: DataFrame, folder: str, quarantine: str | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    """The events of dedupe_archive_events, for jobs that use them more than once or also want the unreadable lines.
+
+    Every line is parsed once and kept in the new folder `folder`, with the `columns` that
+    typed_events takes. Texts are compared, and so shuffled, only for ids that several lines hold.
+    Unreadable lines are written to `quarantine`, replacing what is there.
+    """
+    read = keep(typed_events(lines, columns, keep_doc=True), f"{folder}/lines")
+    if quarantine:
+        read.where("event_id is null").select("path", "written_at", "doc").write.mode("overwrite").parquet(quarantine)
+    events = read.where("event_id is not null")
+    # Kept, so that Spark knows that they are few before it joins them.
+    repeated = keep(events.groupBy("event_id").count().where("count > 1").select("event_id"), f"{folder}/repeated")
+    names = [c for c in read.columns if c != "doc"]
+    version = F.struct("written_at", "path", "doc", F.struct(*names).alias("event"))
+    best = events.join(repeated, "event_id", "left_semi").groupBy("event_id").agg(F.max(version).alias("w"))
+    chosen = keep(best.select("w.event.*"), f"{folder}/chosen")
+    return events.join(repeated, "event_id", "left_anti").select(*names).unionByName(chosen)
+
+
 def by_month(lines: DataFrame) -> DataFrame:
     """Lines with their month folder as path, for archives whose file names have no say in which document counts."""
-    return lines.withColumn("path", F.regexp_replace("path", "[^/]*$", ""))
+    name = F.substring_index("path", "/", -1)
+    return lines.withColumn("path", F.substring("path", F.lit(1), F.length("path") - F.length(name)))
 
 
 def scan_archive_months(lines: DataFrame, years: int = 1, months: int = 1) -> DataFrame:
