@@ -10,10 +10,13 @@ from compare import assert_same
 from tremorlake.functions.medians import medians
 from tremorlake.operators import grid_search as gs
 from tremorlake.operators import locate as loc
+from tremorlake.operators.event_batches import deal_events
 from tremorlake.plans import archive_jobs as aj
+from tremorlake.plans import catalog_jobs as cj
 from tremorlake.plans import ingest_jobs as ij
 from tremorlake.plans import quality
 from tremorlake.plans import relocate as rl
+from tremorlake.session import cut_lineage
 
 
 def test_medians_of_even_odd_and_repeated_values(spark):
@@ -82,3 +85,15 @@ def test_depth_search_is_exact_where_terms_cancel():
         want = weights @ (apart * apart)
         node, misfit = gs.best_node_in_depth(flat, deep, t, weights)
         assert node == gs.quantised(want).argmin() and misfit == pytest.approx(want[node], rel=1e-6)
+
+
+def test_picks_dealt_once_serve_every_round(spark, odd):
+    """Station residuals from dealt picks are those of the plain search, and their picks are not shuffled again."""
+    located = cj.join_picks_stations(spark, odd)
+    picks = cut_lineage(deal_events(loc.search_picks(located, "station"))).where("x is not null and y is not null and t is not null")
+    grid = loc.Grid()
+    found = gs.station_lateness(picks, *grid.positions(), grid.velocity, dealt=True)
+    shuffled = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(event_id" not in shuffled and "Exchange hashpartitioning(station" in shuffled
+    want = {r.station: r.mean_residual for r in loc.station_residuals(located).collect() if r.mean_residual is not None}
+    assert {r.station: r.mean_residual for r in found.collect()} == pytest.approx(want, abs=1e-9)

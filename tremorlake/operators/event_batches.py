@@ -18,17 +18,23 @@ from pyspark.sql import functions as F
 from tremorlake.session import ship_package
 
 
-def map_events(picks: DataFrame, function: Callable[[pa.Table, np.ndarray], pa.Table | pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply `function` to tables of complete events.
-
-    It gets the rows, sorted by event_id, and the position where each event starts. An event is
-    one document, so a table is as large as an Arrow batch and one event at most.
-    """
+def deal_events(picks: DataFrame) -> DataFrame:
+    """Picks dealt out by event and sorted, so that each event's rows follow each other in one partition."""
     spark = picks.sparkSession
-    ship_package(spark)
     # The shuffle carries little data for the work that follows, so adaptive execution would
     # merge it onto a few cores; an explicit partition count keeps it spread.
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return picks.repartition(parts, "event_id").sortWithinPartitions("event_id")
+
+
+def map_events(picks: DataFrame, function: Callable[[pa.Table, np.ndarray], pa.Table | pa.RecordBatch], schema: str, dealt: bool = False) -> DataFrame:
+    """Apply `function` to tables of complete events.
+
+    It gets the rows, sorted by event_id, and the position where each event starts. An event is
+    one document, so a table is as large as an Arrow batch and one event at most. With `dealt`,
+    picks lie as deal_events leaves them and are not shuffled again.
+    """
+    ship_package(picks.sparkSession)
 
     def starts_of(batch: pa.RecordBatch) -> np.ndarray:
         ids = batch["event_id"].to_numpy(zero_copy_only=False)
@@ -54,7 +60,7 @@ def map_events(picks: DataFrame, function: Callable[[pa.Table, np.ndarray], pa.T
         found = function(whole, starts_of(whole.to_batches()[0]))
         yield from found.to_batches() if isinstance(found, pa.Table) else [found]
 
-    return picks.repartition(parts, "event_id").sortWithinPartitions("event_id").mapInArrow(run, schema)
+    return (picks if dealt else deal_events(picks)).mapInArrow(run, schema)
 
 
 #: Groups that per-event pandas functions are called in. Spark spends about a millisecond on each group.

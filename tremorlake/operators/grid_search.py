@@ -8,6 +8,7 @@ event's arrivals are late changes nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,18 +60,19 @@ def columns_of(table: pa.Table, names: str) -> list[np.ndarray]:
 
 
 def distances(x: np.ndarray, y: np.ndarray, gx: np.ndarray, gy: np.ndarray) -> np.ndarray:
-    far, north = gx - x[:, None], gy - y[:, None]
-    far *= far
-    north *= north
-    far += north
-    return np.sqrt(far, out=far)
+    """Km from each place to all nodes of a square grid, x varying fastest. Squares are worked out once per row and column."""
+    side = math.isqrt(len(gx))
+    far, north = gx[:side] - x[:, None], gy[::side] - y[:, None]
+    squares = ((north * north)[:, :, None] + (far * far)[:, None, :]).reshape(len(x), -1)
+    return np.sqrt(squares, out=squares)
 
 
-def best_nodes(picks: DataFrame, gx: np.ndarray, gy: np.ndarray, velocity: float, origin: str) -> DataFrame:
+def best_nodes(picks: DataFrame, gx: np.ndarray, gy: np.ndarray, velocity: float, origin: str, dealt: bool = False) -> DataFrame:
     """Per event the node of least misfit and the number of usable picks n.
 
     `picks` also has lat0 and lon0. A pick without x, y or t only marks its event; an event of such
     picks takes node 0. With origin "sum", arrivals are shifted by the sum of residuals, not their mean.
+    `dealt` is as in map_events.
     """
 
     def search(table: pa.Table, starts: np.ndarray) -> pa.Table:
@@ -91,7 +93,29 @@ def best_nodes(picks: DataFrame, gx: np.ndarray, gy: np.ndarray, velocity: float
         first = pa.array(starts)
         return pa.table([*(table[c].take(first) for c in ("event_id", "lat0", "lon0")), pa.array(nodes), pa.array(counts)], ["event_id", "lat0", "lon0", "node", "n"])
 
-    return map_events(picks, search, "event_id long, lat0 double, lon0 double, node int, n long")
+    return map_events(picks, search, "event_id long, lat0 double, lon0 double, node int, n long", dealt)
+
+
+def station_lateness(picks: DataFrame, gx: np.ndarray, gy: np.ndarray, velocity: float, dealt: bool = False) -> DataFrame:
+    """Per station code: the mean residual of its picks, each at its event's best node.
+
+    `picks` also has station, and x, y and t in every row. `dealt` is as in map_events. Residuals add up
+    within tasks, so no pick leaves them.
+    """
+
+    def search(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        x, y, t = columns_of(table, "x y t")
+        late = np.zeros(len(t))
+        for a, b, i, j in event_slices(starts, len(t), len(gx)):
+            residuals = t[i:j, None] - distances(x[i:j], y[i:j], gx, gy) / velocity
+            node = quantised(misfits(residuals, starts[a:b] - i)[1]).argmin(axis=1)
+            late[i:j] = residuals[np.arange(j - i), np.repeat(node, np.diff(np.append(starts[a:b], j)))]
+        stations = table["station"].combine_chunks().dictionary_encode()
+        code = stations.indices.to_numpy()
+        return pa.table([stations.dictionary, pa.array(np.bincount(code)), pa.array(np.bincount(code, late))], ["station", "n_picks", "late"])
+
+    sums = map_events(picks, search, "station string, n_picks long, late double", dealt)
+    return sums.groupBy("station").agg((F.sum("late") / F.sum("n_picks")).alias("mean_residual"))
 
 
 def node_misfits(picks: DataFrame, gx: np.ndarray, gy: np.ndarray, velocity: float, origin: str) -> DataFrame:

@@ -108,12 +108,14 @@ def _check_origin(origin: str) -> None:
         raise ValueError(f"origin must be one of {ORIGINS}, not {origin!r}")
 
 
-def search_picks(located: DataFrame) -> DataFrame:
+def search_picks(located: DataFrame, *more: str) -> DataFrame:
     """Located picks as the array searches take them: event_id, lat0, lon0, x, y and t, the last
-    three null for picks that the grid cannot use. Such picks still mark their event."""
+    three null for picks that the grid cannot use. Such picks still mark their event. `more` names
+    further columns to keep."""
     lat0, lon0, ok = F.col("latitude"), F.col("longitude"), usable_pick()
     return located.select(
         "event_id",
+        *more,
         lat0.alias("lat0"),
         lon0.alias("lon0"),
         F.when(ok, geo.east_km(F.col("station_longitude"), lat0, lon0)).alias("x"),
@@ -141,7 +143,11 @@ def locate_grid(located: DataFrame, origin: str = "mean", grid: Grid = Grid(), m
     Events with no usable pick take node 0. `min_picks` > 0 drops events with fewer
     usable picks instead.
     """
-    best = best_nodes(located, origin, grid).where(F.col("n") >= min_picks)
+    return at_nodes(best_nodes(located, origin, grid).where(F.col("n") >= min_picks), grid)
+
+
+def at_nodes(best: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """Locations of events at their best nodes."""
     node, lat0, lon0 = F.col("node"), F.col("lat0"), F.col("lon0")
     return best.select(
         "event_id",

@@ -12,6 +12,7 @@ from tremorlake.functions.medians import medians
 from tremorlake.operators import grid_search as gs
 from tremorlake.operators import locate as loc
 from tremorlake.operators import picks as pk
+from tremorlake.operators.event_batches import deal_events
 from tremorlake.plans import relocate as rl
 from tremorlake.schemas import LOCATION_COLUMNS
 from tremorlake.session import cut_lineage, fresh_dir
@@ -30,7 +31,7 @@ def evaluate_methods(lines: DataFrame, stations: DataFrame) -> DataFrame:
     method, n_events, mean_rms, median_rms, median_shift_km and n_best, the events for which no
     other method is better by more than EQUAL_SECONDS.
     """
-    events = cut_lineage(rl.archive_events(lines))
+    events = rl.archive_events(lines)
     located = pk.join_picks_stations(pk.explode_picks(events), stations)
     complete = located.where("latitude is not null and longitude is not null and ref_time is not null")
     found = [
@@ -74,12 +75,13 @@ def relocate_with_station_delays(lines: DataFrame, stations: DataFrame, out: str
     rl.refuse_existing(spark, f"{out}/locations")
     rl.refuse_existing(spark, f"{out}/delays")
     located = pk.join_picks_stations(pk.explode_picks(rl.archive_events(lines)), stations)
-    # Arrivals count from the origin time, so that small delays lose no digits.
-    observed = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), F.col("arrival_time") - F.col("ref_time"))
-    picks = cut_lineage(located.withColumns({"arrival_time": observed, "ref_time": F.lit(0.0)}))
+    # Dealt out by event once, for all rounds. Arrivals count from the origin time, so that small delays lose no digits.
+    picks = cut_lineage(deal_events(loc.search_picks(located, "station")))
+    grid = loc.Grid()
 
     def corrected(delays: DataFrame) -> DataFrame:
-        return picks.join(delays, "station").withColumn("arrival_time", F.col("arrival_time") - F.col("delay")).drop("delay")
+        """Broadcast, as a join that shuffles would scatter the picks of an event."""
+        return picks.join(F.broadcast(delays), "station").withColumn("t", F.col("t") - F.col("delay")).drop("delay")
 
     def written(delays: DataFrame, folder: str) -> DataFrame:
         """Kept as files, so that Spark knows how small the table is when it joins it."""
@@ -88,11 +90,13 @@ def relocate_with_station_delays(lines: DataFrame, stations: DataFrame, out: str
 
     delays = written(stations.select("station", F.lit(0.0).alias("delay")).distinct(), fresh_dir(spark, "delays"))
     for _ in range(rounds):
-        left = loc.station_residuals(corrected(delays)).select("station", "mean_residual")
+        usable = corrected(delays).where("x is not null and y is not null and t is not null").select("event_id", "station", "x", "y", "t")
+        left = gs.station_lateness(usable, *grid.positions(), grid.velocity, dealt=True)
         grown = F.col("delay") + F.coalesce("mean_residual", F.lit(0.0))
         delays = written(delays.join(left, "station", "left").select("station", grown.alias("delay")), fresh_dir(spark, "delays"))
     delays = written(delays, f"{out}/delays")
-    loc.locate_grid(corrected(delays)).select(*LOCATION_COLUMNS).write.parquet(f"{out}/locations")
+    best = gs.best_nodes(corrected(delays).drop("station"), *grid.positions(), grid.velocity, "mean", dealt=True)
+    loc.at_nodes(best, grid).select(*LOCATION_COLUMNS).write.parquet(f"{out}/locations")
     return spark.read.parquet(f"{out}/locations")
 
 
