@@ -25,6 +25,7 @@ from tremorlake.operators import picks as pk
 from tremorlake.operators import reports as rp
 from tremorlake.plans import relocate as rl
 from tremorlake.schemas import LOCATION_COLUMNS
+from tremorlake.session import fresh_dir
 from tremorlake.sources import archive as ar
 from tremorlake.sources import files
 
@@ -37,7 +38,7 @@ def read_archive_stream(spark: SparkSession, root: str, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(root).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+)$", 1).alias("path"),
+        F.substring_index("_metadata.file_path", "/", -3).alias("path"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("doc"),
     )
@@ -80,16 +81,15 @@ def relocate_stream(
     loc.check_method(method)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        df = df.persist()
-        ar.quarantine_archive_docs(df).write.mode("overwrite").parquet(_epoch_dir(out, "quarantine", epoch_id))
-        events = rl.archive_events(df)
+        kept = fresh_dir(df.sparkSession, "arrived")
+        events = ar.read_once(df, kept, _epoch_dir(out, "quarantine", epoch_id), pk.LOCATING_COLUMNS)
         located = rl.locate_events(events, stations, method, origin)
         # An event that cannot be located is logged without a method, so that it replaces its older location.
         versions = events.select("event_id", "written_at", "path")
         versions.join(located, "event_id", "left").select("event_id", "written_at", "path", "latitude", "longitude", "method").write.mode(
             "overwrite"
         ).parquet(_epoch_dir(out, "log", epoch_id))
-        df.unpersist()
+        files.remove_own(df.sparkSession, kept)
 
     writer = lines.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
