@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.operators import picks as pk
 from tremorlake.operators import reports as rp
 from tremorlake.plans import relocate as rl
 from tremorlake.schemas import LOCATION_COLUMNS
 from tremorlake.session import cut_lineage
-from tremorlake.sources import archive as ar
 
 METHODS = (0, 1, 2)
 
@@ -24,8 +22,7 @@ def publish_dashboard(lines: DataFrame, stations: DataFrame, out: str, fraction:
     quarantine, the unreadable lines. A rerun replaces them all. Returns the locations as written.
     """
     spark = lines.sparkSession
-    ar.quarantine_archive_docs(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
-    events = cut_lineage(rl.archive_events(lines))
+    events = rl.archive_events(lines, f"{out}/quarantine")
     by_method = [rl.locate_events(events, stations, m).select(*LOCATION_COLUMNS) for m in METHODS]
     locations = cut_lineage(by_method[0].unionByName(by_method[1]).unionByName(by_method[2]))
     # An event has one location per method, so the sample is told by these two.
@@ -34,8 +31,7 @@ def publish_dashboard(lines: DataFrame, stations: DataFrame, out: str, fraction:
     rows = rows.select("period", "label", "event_id", "method", "latitude", "longitude", F.coalesce("on_map", F.lit(False)).alias("on_map"))
     replace(rows, f"{out}/locations")
 
-    located = pk.join_picks_stations(pk.explode_picks(events), stations)
-    replace(rp.station_usage(stations, rp.station_event_counts(located)), f"{out}/station_usage")
+    replace(rp.station_usage(stations, rp.codes_event_counts(events)), f"{out}/station_usage")
     usage = spark.read.parquet(f"{out}/station_usage")
     for view in (rp.station_extent, rp.least_used_stations, rp.most_used_stations):
         replace(view(usage), f"{out}/{view.__name__}")
