@@ -18,7 +18,7 @@ from tremorlake.operators import grid_search as gs
 from tremorlake.operators import locate as loc
 from tremorlake.operators import picks as pk
 from tremorlake.schemas import LOCATION_COLUMNS
-from tremorlake.session import cut_lineage, fresh_dir
+from tremorlake.session import fresh_dir
 from tremorlake.sources import archive as ar
 from tremorlake.sources import files
 
@@ -117,9 +117,7 @@ def relocate_all_methods(lines: DataFrame, stations: DataFrame, tables: dict[int
     spark = lines.sparkSession
     for t in tables.values():
         refuse_existing(spark, t)
-    if quarantine:
-        ar.quarantine_archive_docs(lines).write.mode("overwrite").parquet(quarantine)
-    events = cut_lineage(archive_events(lines))
+    events = archive_events(lines, quarantine)
     result = None
     for m in (0, 1, 2):
         locate_events(events, stations, m, origin).select(*LOCATION_COLUMNS).write.mode("errorifexists").parquet(tables[m])
