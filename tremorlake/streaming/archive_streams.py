@@ -120,11 +120,13 @@ def station_usage_stream(
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
-        events = rl.archive_events(df)
+        kept = fresh_dir(spark, "arrived")
+        events = ar.read_once(df, kept, columns=["event_id", "station"])
         codes = F.array_distinct(F.transform(F.coalesce(F.col("picks"), F.array()), lambda p: p["station"]))
         events.select("event_id", "written_at", "path", codes.alias("codes")).write.mode("overwrite").parquet(
             _epoch_dir(out, "log", epoch_id)
         )
+        files.remove_own(spark, kept)
         usage_now(spark, out, stations).write.mode("overwrite").parquet(_epoch_dir(out, "usage", epoch_id))
 
     writer = lines.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
