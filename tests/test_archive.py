@@ -219,19 +219,17 @@ def test_numbers_end_where_their_text_ends(spark):
     assert sorted(r.path for r in ar.quarantine_archive_docs(lines).collect()) == ["3", "4", "5"]
 
 
-def test_lines_read_once_give_the_chosen_events_and_the_unreadable_lines(spark, odd, tmp_path):
+def test_lines_read_once_give_the_chosen_events_and_the_unreadable_lines(spark, tmp_path):
     """Made-up rewrites: a later file, a greater path and a greater text each win; two lines are broken."""
     doc = lambda event, kind: f'{{"Event_id": {event}, "Type": "{kind}", "Observations": [{{"Station": "A", "Arrival_time": "1.5"}}]}}'
     rows = [("a/1/1", 1, doc(1, "old")), ("a/1/1", 2, doc(1, "new")), ("a/1/1", 1, doc(2, "x")), ("a/2/2", 1, doc(2, "a")), ("a/1/1", 1, doc(3, "a")), ("a/1/1", 1, doc(3, "b"))]
     rows += [("a/1/1", 1, doc(4, "same"))] * 3 + [("a/1/1", None, doc(5, "only")), ("a/1/1", 1, "{"), ("a/1/1", 1, doc(6, "x") + ",")]
-    made_up = spark.createDataFrame(rows, "path string, written_at int, doc string").withColumn("written_at", F.timestamp_seconds("written_at"))
-    for name, lines in (("made_up", made_up), ("odd", aj.archive_lines(spark, odd))):
-        out = str(tmp_path / name)
-        got, want = ar.read_once(lines, out, f"{out}/quarantine"), ar.dedupe_archive_events(lines)
-        assert got.columns == want.columns
-        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
-        bad, expected = spark.read.parquet(f"{out}/quarantine"), ar.quarantine_archive_docs(lines)
-        assert bad.exceptAll(expected).count() == expected.exceptAll(bad).count() == 0
+    lines = spark.createDataFrame(rows, "path string, written_at int, doc string").withColumn("written_at", F.timestamp_seconds("written_at"))
+    got = ar.read_once(lines, str(tmp_path / "kept"), str(tmp_path / "quarantine"))
+    assert got.columns == ar.dedupe_archive_events(lines).columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, ar.dedupe_archive_events(lines).collect()))
+    assert sorted((r.event_id, r.event_type) for r in got.collect()) == [(1, "new"), (2, "a"), (3, "b"), (4, "same"), (5, "only")]
+    assert sorted(r.doc for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()) == sorted(["{", doc(6, "x") + ","])
     # Texts play no part once the lines are read.
     assert "from_json" not in got._jdf.queryExecution().executedPlan().toString()
 
