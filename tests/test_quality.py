@@ -12,7 +12,6 @@ from tremorlake.operators import grid_search as gs
 from tremorlake.operators import locate as loc
 from tremorlake.operators.event_batches import deal_events
 from tremorlake.plans import archive_jobs as aj
-from tremorlake.plans import catalog_jobs as cj
 from tremorlake.plans import ingest_jobs as ij
 from tremorlake.plans import quality
 from tremorlake.plans import relocate as rl
@@ -87,9 +86,11 @@ def test_depth_search_is_exact_where_terms_cancel():
         assert node == gs.quantised(want).argmin() and misfit == pytest.approx(want[node], rel=1e-6)
 
 
-def test_picks_dealt_once_serve_every_round(spark, odd):
+def test_picks_dealt_once_serve_every_round(spark):
     """Station residuals from dealt picks are those of the plain search, and their picks are not shuffled again."""
-    located = cj.join_picks_stations(spark, odd)
+    rng = np.random.default_rng(3)
+    made_up = [(e, 45.0, -120.0, float(45 + rng.normal(0, 0.3)), float(-120 + rng.normal(0, 0.3)), f"S{rng.integers(9)}", "L", "PPPS"[k % 4], 0.0, float(rng.random() * 9)) for e in range(40) for k in range(6)]
+    located = spark.createDataFrame(made_up, "event_id long, latitude double, longitude double, station_latitude double, station_longitude double, station string, event_type string, phase string, ref_time double, arrival_time double").repartition(3)
     picks = cut_lineage(deal_events(loc.search_picks(located, "station"))).where("x is not null and y is not null and t is not null")
     grid = loc.Grid()
     found = gs.station_lateness(picks, *grid.positions(), grid.velocity, dealt=True)
